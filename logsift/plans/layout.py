@@ -19,6 +19,7 @@ from logsift.operators import reports as R
 from logsift.operators import searches as S
 from logsift.operators.ordering import max_before
 from logsift.operators.parsing import PARSED_LAYOUT_COLUMNS, parse_log_layout
+from logsift.plans.reports import KNOWN_LEVELS_SQL, unpivot_levels_sql
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import log_files, log_lines, search_patterns
 
@@ -283,3 +284,164 @@ def message_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("i") + 1).alias("q"),
         F.col("len").cast("long").alias("len"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating what the exact jobs above return. The layout regexes are
+# the same text; DuckDB's RE2 reads them the same way as Java here.
+
+
+def layout_parse_sql(source: str) -> str:
+    """CTEs ``src`` .. ``parsed``: rows of ``source`` parsed by their file's layout."""
+    rx = {name: L.LAYOUT_REGEX[name] for name in L.LAYOUTS}
+
+    def field(group_full: int, group_other: int) -> str:
+        return (
+            f"CASE WHEN fits THEN CASE layout "
+            f"WHEN 'full' THEN regexp_extract(line, '{rx['full']}', {group_full}) "
+            f"WHEN 'short' THEN regexp_extract(line, '{rx['short']}', {group_other}) "
+            f"ELSE regexp_extract(line, '{rx['compact']}', {group_other}) END END"
+        )
+
+    return f"""
+  src AS ({source}),
+  decl AS (
+    SELECT file_path,
+           CASE WHEN layout_pattern IS NULL THEN NULL
+                WHEN contains(layout_pattern, '%logger') THEN 'full'
+                WHEN contains(layout_pattern, 'HHmm:s:s') THEN 'compact'
+                ELSE 'short' END AS declared
+    FROM log_files),
+  lay AS (
+    SELECT s.*, coalesce(d.declared,
+             CASE WHEN regexp_matches(s.line, '{rx['full']}') THEN 'full' ELSE 'short' END) AS layout
+    FROM src s LEFT JOIN decl d USING (file_path)),
+  fit AS (
+    SELECT *, CASE layout
+        WHEN 'full' THEN regexp_matches(line, '{rx['full']}')
+        WHEN 'short' THEN regexp_matches(line, '{rx['short']}')
+        ELSE regexp_matches(line, '{rx['compact']}')
+             AND regexp_extract(line, '^\\d{{4}}:(\\d+):(\\d+)\\.', 1)
+               = regexp_extract(line, '^\\d{{4}}:(\\d+):(\\d+)\\.', 2)
+      END AS fits
+    FROM lay),
+  fields AS (
+    SELECT *, NOT fits AS is_malformed,
+           {field(1, 1)} AS time_text,
+           {field(2, 2)} AS thread,
+           {field(3, 3)} AS level,
+           CASE WHEN fits AND layout = 'full'
+                THEN regexp_extract(line, '{rx['full']}', 4) END AS logger,
+           {field(5, 4)} AS message,
+           try_strptime(regexp_extract(file_path, '.*(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '%Y-%m-%d')::DATE
+             AS log_date
+    FROM fit),
+  parsed AS (
+    SELECT *,
+           CASE WHEN fits THEN CASE WHEN layout = 'compact'
+             THEN substr(time_text, 1, 2) || ':' || substr(time_text, 3, 2) || ':'
+                  || lpad(split_part(time_text, ':', 2), 2, '0')
+             ELSE substr(time_text, 1, 8) END END AS time_key,
+           split_part(message, ' ', 1) AS msg_token
+    FROM fields)"""
+
+
+def _bucket_sql(seconds: int) -> str:
+    s = "(CAST(substr(time_key, 1, 2) AS BIGINT) * 3600 + CAST(substr(time_key, 4, 2) AS BIGINT) * 60 + CAST(substr(time_key, 7, 2) AS BIGINT))"
+    b = f"({s} - {s} % {int(seconds)})"
+    return f"printf('%02d:%02d:%02d', {b} // 3600, ({b} // 60) % 60, {b} % 60)"
+
+
+DISTINCT_LINES_SQL = "SELECT DISTINCT file_path, line_no, line FROM log_lines"
+ALL_LINES_SQL = "SELECT file_path, line_no, line FROM log_lines"
+
+PARSE_LOG_LAYOUT_SQL = f"""
+WITH {layout_parse_sql(DISTINCT_LINES_SQL)}
+SELECT file_path, line_no, log_date, layout, time_key, thread, level, logger, message,
+       msg_token, is_malformed
+FROM parsed"""
+
+LEVEL_DISTRIBUTION_BY_INTERVAL_SQL = f"""
+WITH {layout_parse_sql(ALL_LINES_SQL)},
+bucketed AS (SELECT {_bucket_sql(10)} AS bucket_start, level FROM parsed WHERE NOT is_malformed)
+{unpivot_levels_sql("bucket_start", "bucketed")}"""
+
+ERROR_RANKING_BY_INTERVAL_SQL = f"""
+WITH {layout_parse_sql(ALL_LINES_SQL)},
+counts AS (
+  SELECT {_bucket_sql(3600)} AS bucket_start, count(*) FILTER (WHERE level = 'ERROR') AS n_errors
+  FROM parsed WHERE NOT is_malformed GROUP BY ALL)
+SELECT bucket_start, n_errors, row_number() OVER (ORDER BY n_errors DESC, bucket_start) AS rank_no
+FROM counts"""
+
+LONGEST_WHOLE_MESSAGE_SQL = f"""
+WITH {layout_parse_sql(ALL_LINES_SQL)}
+SELECT level, max(length(message)) AS max_len FROM parsed
+WHERE NOT is_malformed AND level IN {KNOWN_LEVELS_SQL} GROUP BY level"""
+
+LEVEL_COUNTS_BY_LOGGER_SQL = f"""
+WITH {layout_parse_sql(ALL_LINES_SQL)}
+SELECT logger, level, count(*) AS n FROM parsed
+WHERE NOT is_malformed AND logger IS NOT NULL GROUP BY logger, level"""
+
+LEVEL_COUNTS_BY_THREAD_SQL = f"""
+WITH {layout_parse_sql(ALL_LINES_SQL)}
+SELECT thread, level, count(*) AS n FROM parsed WHERE NOT is_malformed GROUP BY thread, level"""
+
+ERROR_SHARE_BY_HOUR_SQL = f"""
+WITH {layout_parse_sql(DISTINCT_LINES_SQL)}
+SELECT log_date, CAST(substr(time_key, 1, 2) AS INTEGER) AS hour, count(*) AS n_known,
+       count(*) FILTER (WHERE level = 'ERROR') AS n_errors,
+       count(*) FILTER (WHERE level = 'ERROR') / count(*) AS error_share
+FROM parsed WHERE NOT is_malformed AND level IN {KNOWN_LEVELS_SQL} GROUP BY ALL"""
+
+_ORDERED_SQL = f"""
+WITH {layout_parse_sql(DISTINCT_LINES_SQL)},
+timed AS (
+  SELECT file_path, line_no, log_date, time_key,
+         CAST(substr(time_key, 1, 2) AS BIGINT) * 3600 + CAST(substr(time_key, 4, 2) AS BIGINT) * 60
+           + CAST(substr(time_key, 7, 2) AS BIGINT) AS sec,
+         (CAST(substr(time_key, 1, 2) AS BIGINT) * 3600 + CAST(substr(time_key, 4, 2) AS BIGINT) * 60
+           + CAST(substr(time_key, 7, 2) AS BIGINT)) * 1000
+           + CAST(split_part(time_text, '.', 2) AS BIGINT) AS t_ms
+  FROM parsed WHERE NOT is_malformed),
+ordered AS (
+  SELECT *,
+         max(sec) OVER (PARTITION BY file_path ORDER BY line_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m_sec,
+         max(t_ms) OVER (PARTITION BY file_path ORDER BY line_no
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m_ms
+  FROM timed)"""
+
+ROLLOVER_SPILL_LINES_SQL = f"""{_ORDERED_SQL}
+SELECT file_path, line_no, time_key, log_date + 1 AS event_date
+FROM ordered WHERE m_sec IS NOT NULL AND m_sec - sec > 43200"""
+
+OUT_OF_ORDER_LINES_SQL = f"""{_ORDERED_SQL}
+SELECT file_path, line_no, m_ms - t_ms AS behind_ms
+FROM ordered WHERE m_ms IS NOT NULL AND m_ms - t_ms > 0 AND m_ms - t_ms <= 43200000"""
+
+DETECT_FILE_LAYOUTS_SQL = f"""
+WITH d AS ({DISTINCT_LINES_SQL}),
+per_file AS (
+  SELECT file_path, count(*) AS n_lines,
+         count(*) FILTER (WHERE regexp_matches(line, '{L.LAYOUT_REGEX['full']}')) AS n_full,
+         count(*) FILTER (WHERE regexp_matches(line, '{L.LAYOUT_REGEX['short']}')) AS n_short,
+         count(*) FILTER (WHERE regexp_matches(line, '{L.LAYOUT_REGEX['compact']}')
+             AND regexp_extract(line, '^\\d{{4}}:(\\d+):(\\d+)\\.', 1)
+               = regexp_extract(line, '^\\d{{4}}:(\\d+):(\\d+)\\.', 2)) AS n_compact
+  FROM d GROUP BY file_path),
+decided AS (
+  SELECT *, CASE WHEN greatest(n_full, n_short, n_compact) = 0 THEN NULL
+                 WHEN n_full = greatest(n_full, n_short, n_compact) THEN 'full'
+                 WHEN n_short = greatest(n_full, n_short, n_compact) THEN 'short'
+                 ELSE 'compact' END AS detected
+  FROM per_file)
+SELECT p.file_path, p.n_lines,
+       CASE WHEN f.layout_pattern IS NULL THEN NULL
+            WHEN contains(f.layout_pattern, '%logger') THEN 'full'
+            WHEN contains(f.layout_pattern, 'HHmm:s:s') THEN 'compact'
+            ELSE 'short' END AS declared,
+       p.detected,
+       CASE WHEN declared IS NULL OR p.detected IS NULL THEN NULL ELSE declared = p.detected END AS agrees
+FROM decided p LEFT JOIN log_files f USING (file_path)"""

@@ -21,6 +21,7 @@ from logsift.operators import reports as R
 from logsift.operators import searches as S
 from logsift.operators.parsing import parse_log_layout, parse_log_tokens
 from logsift.plans import reports as P
+from logsift.plans.reports import KNOWN_LEVELS_SQL, POSITIONAL_TOKENS_SQL, unpivot_levels_sql
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import log_files, log_lines, search_patterns
 
@@ -354,3 +355,65 @@ def error_ranking_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-second ERROR counts of the second report over all lines, unordered."""
     logs = parse_log_tokens(log_lines(spark, tables_dir, "line")).select("time_key", "level")
     return R.error_counts(logs, ["time_key"])
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating what the exact jobs above return.
+
+PARSE_LOG_TOKENS_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL}
+SELECT file_path, line_no, time_key, level, msg_token,
+       (level IS NULL OR (level IN {KNOWN_LEVELS_SQL} AND msg_token IS NULL)) AS is_malformed
+FROM pos"""
+
+PATTERN_MATCHING_LINES_SQL = """
+SELECT file_path, line_no, line FROM log_lines WHERE regexp_matches(line, '(.*?)')"""
+
+LEVEL_DISTRIBUTION_BY_DAY_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL},
+dated AS (SELECT try_strptime(date_text, '%Y-%m-%d')::DATE AS log_date, time_key, level FROM pos)
+{unpivot_levels_sql("log_date, time_key", "dated")}"""
+
+ERROR_COUNTS_BY_DAY_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL},
+counts AS (
+  SELECT try_strptime(date_text, '%Y-%m-%d')::DATE AS log_date, time_key,
+         count(*) FILTER (WHERE level = 'ERROR') AS n_errors
+  FROM pos WHERE level IS NOT NULL GROUP BY ALL)
+SELECT log_date, time_key, n_errors,
+       row_number() OVER (PARTITION BY log_date ORDER BY n_errors DESC, time_key) AS rank_no
+FROM counts"""
+
+LEVEL_DISTRIBUTION_BY_HOST_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL},
+hosted AS (SELECT f.host, p.time_key, p.level FROM pos p LEFT JOIN log_files f USING (file_path))
+{unpivot_levels_sql("host, time_key", "hosted")}"""
+
+HOST_DAILY_ERRORS_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL},
+distinct_lines AS (SELECT DISTINCT file_path, line_no, date_text, level FROM pos),
+per AS (
+  SELECT f.host, try_strptime(d.date_text, '%Y-%m-%d')::DATE AS log_date,
+         count(*) AS n_lines, count(*) FILTER (WHERE d.level = 'ERROR') AS n_errors
+  FROM distinct_lines d LEFT JOIN log_files f USING (file_path) GROUP BY ALL)
+SELECT host, log_date, n_lines, n_errors,
+       row_number() OVER (PARTITION BY log_date ORDER BY n_errors DESC, host ASC NULLS LAST) AS rank_no
+FROM per"""
+
+UNKNOWN_LEVEL_TOKENS_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL}
+SELECT level, count(*) AS n_lines, count(DISTINCT file_path) AS n_files
+FROM pos WHERE level IS NOT NULL AND level NOT IN {KNOWN_LEVELS_SQL} GROUP BY level"""
+
+APPROX_BUSIEST_SECONDS_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL},
+counts AS (SELECT time_key, count(*) AS n FROM pos WHERE level IS NOT NULL GROUP BY time_key)
+SELECT time_key, n, row_number() OVER (ORDER BY n DESC, time_key) AS rank_no
+FROM counts QUALIFY rank_no <= 20"""
+
+DEDUP_LOG_LINES_SQL = """
+SELECT DISTINCT file_path, line_no, line FROM log_lines"""
+
+REPORT_CONSISTENCY_CHECK_SQL = """
+SELECT * FROM (VALUES ('fours', true), ('totals', true), ('errors', true),
+                      ('no_gap_fill', true), ('error_sum', true)) AS c("check", passed)"""

@@ -78,3 +78,29 @@ def archive_size_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("n_lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.col("size_bytes") == F.col("line_bytes"), F.lit(False)).alias("matches"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating what the jobs above return with their default settings.
+
+_FILE_DATE_SQL = "try_strptime(regexp_extract(file_path, '.*(\\d{4}-\\d{2}-\\d{2})', 1), '%Y-%m-%d')::DATE"
+
+EXPIRED_ARCHIVE_FILES_SQL = f"""
+SELECT file_path, host, {_FILE_DATE_SQL} AS file_date,
+       CAST(DATE '{DEFAULT_AS_OF}' - {_FILE_DATE_SQL} AS INTEGER) AS age_days, size_bytes
+FROM log_files WHERE {_FILE_DATE_SQL} < DATE '{DEFAULT_AS_OF}' - INTERVAL 100 DAY"""
+
+LATE_FILE_ARRIVALS_SQL = f"""
+SELECT file_path, host, {_FILE_DATE_SQL} AS file_date, modified_at,
+       date_diff('second', CAST({_FILE_DATE_SQL} + 1 AS TIMESTAMP), modified_at) AS delay_seconds
+FROM log_files
+WHERE modified_at > CAST({_FILE_DATE_SQL} + 1 AS TIMESTAMP) + INTERVAL 1 DAY"""
+
+ARCHIVE_SIZE_CHECK_SQL = """
+WITH sizes AS (
+  SELECT file_path, sum(octet_length(encode(line)) + 1) AS line_bytes, count(*) AS n_lines
+  FROM (SELECT DISTINCT file_path, line_no, line FROM log_lines) GROUP BY file_path)
+SELECT coalesce(f.file_path, s.file_path) AS file_path, f.size_bytes, s.line_bytes,
+       coalesce(s.n_lines, 0) AS n_lines,
+       coalesce(f.size_bytes = s.line_bytes, false) AS matches
+FROM log_files f FULL OUTER JOIN sizes s ON f.file_path = s.file_path"""

@@ -16,7 +16,7 @@ from logsift.functions.render import render_line
 from logsift.functions.tokens import KNOWN_LEVELS
 from logsift.operators import reports as R
 from logsift.operators.parsing import parse_log_layout, render_column
-from logsift.plans.reports import level_distribution_from_lines
+from logsift.plans.reports import KNOWN_LEVELS_SQL, level_distribution_from_lines, unpivot_levels_sql
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import log_records
 
@@ -205,3 +205,53 @@ def level_classifier(
     model.write().save(model_path or new_state_path(spark, "models/level_classifier"))
     predicted = predict_levels(model, examples.where(held_out).select("event_id", "message"))
     return predicted.select("event_id", "predicted_level")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating what the exact jobs above return with their default settings.
+
+FULL_LINE_SQL = (
+    "strftime(ts, '%H:%M:%S.%g') || ' [' || coalesce(thread, '') || '] ' "
+    "|| printf('%-5s', coalesce(level, '')) || ' ' || coalesce(logger, '') || ' - ' "
+    "|| coalesce(message, '')"
+)
+DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM log_records"
+
+RENDER_LOG_LINES_SQL = f"SELECT event_id, {FULL_LINE_SQL} AS line FROM log_records"
+
+RECORDS_LEVEL_COUNTS_SQL = f"""
+SELECT level, count(*) AS n FROM ({DISTINCT_EVENTS_SQL}) GROUP BY level"""
+
+RECORDS_LEVEL_DISTRIBUTION_SQL = f"""
+WITH ev AS (SELECT strftime(ts, '%H:%M:%S') AS time_key, level FROM ({DISTINCT_EVENTS_SQL}))
+{unpivot_levels_sql("time_key", "ev")}"""
+
+RECORDS_ERROR_RANKING_SQL = f"""
+WITH counts AS (
+  SELECT strftime(ts, '%H:%M:%S') AS time_key, count(*) FILTER (WHERE level = 'ERROR') AS n_errors
+  FROM ({DISTINCT_EVENTS_SQL}) GROUP BY ALL)
+SELECT time_key, n_errors, row_number() OVER (ORDER BY n_errors DESC, time_key) AS rank_no
+FROM counts"""
+
+RECORDS_LONGEST_MESSAGE_SQL = f"""
+SELECT level, max(length(message)) AS max_len FROM ({DISTINCT_EVENTS_SQL})
+WHERE message IS NOT NULL AND level IN {KNOWN_LEVELS_SQL} GROUP BY level"""
+
+DEDUP_LOG_RECORDS_SQL = f"""
+SELECT event_id, ts, received_at, host, thread, level, logger, message FROM ({DISTINCT_EVENTS_SQL})"""
+
+RECORD_ARRIVAL_LAG_SQL = f"""
+SELECT CAST(ts AS DATE) AS event_date, count(*) AS n_events,
+       count(*) FILTER (WHERE received_at - ts > INTERVAL 1 HOUR) AS n_late,
+       max(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_lag_seconds
+FROM ({DISTINCT_EVENTS_SQL}) GROUP BY ALL"""
+
+DAILY_LOG_ARCHIVE_SQL = f"""
+SELECT event_id, CAST(ts AS DATE) AS log_date, {FULL_LINE_SQL} AS line FROM ({DISTINCT_EVENTS_SQL})"""
+
+RENDERED_RECORDS_LEVEL_DISTRIBUTION_SQL = f"""
+WITH rendered AS (SELECT {FULL_LINE_SQL} AS line FROM log_records),
+tok AS (SELECT string_split(rtrim(line, ' '), ' ') AS t FROM rendered),
+pos AS (SELECT CASE WHEN len(t) >= 3 THEN split_part(t[1], '.', 1) END AS time_key,
+               CASE WHEN len(t) >= 3 THEN t[3] END AS level FROM tok)
+{unpivot_levels_sql("time_key", "pos")}"""

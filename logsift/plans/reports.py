@@ -95,3 +95,64 @@ def top_error_seconds(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     return R.top_k(counts, R.ranking_order(), k).select(
         "time_key", "n_errors", F.col("rank_no")
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating what each report returns, over views named after the
+# tables; the tests compare every report with its statement.
+
+KNOWN_LEVELS_SQL = "('DEBUG', 'ERROR', 'INFO', 'WARN')"
+
+# Positional tokens of every row of log_lines (lists start at 1 in DuckDB).
+POSITIONAL_TOKENS_SQL = """
+  tok AS (SELECT *, string_split(rtrim(line, ' '), ' ') AS t FROM log_lines),
+  pos AS (
+    SELECT *,
+           CASE WHEN len(t) >= 3 THEN split_part(t[1], '.', 1) END AS time_key,
+           CASE WHEN len(t) >= 3 THEN t[3] END AS level,
+           CASE WHEN len(t) >= 3 AND t[3] IN ('INFO', 'WARN') THEN t[7]
+                WHEN len(t) >= 3 AND t[3] IN ('ERROR', 'DEBUG') THEN t[6] END AS msg_token,
+           regexp_extract(file_path, '.*(\\d{4}-\\d{2}-\\d{2})', 1) AS date_text
+    FROM tok)"""
+
+
+def unpivot_levels_sql(keys: str, source: str) -> str:
+    """Four rows per key of ``source`` (known-level rows only), zeros included."""
+    return f"""
+  SELECT {keys}, level, n FROM (
+    SELECT {keys},
+           count(*) FILTER (WHERE level = 'DEBUG') AS "DEBUG",
+           count(*) FILTER (WHERE level = 'ERROR') AS "ERROR",
+           count(*) FILTER (WHERE level = 'INFO') AS "INFO",
+           count(*) FILTER (WHERE level = 'WARN') AS "WARN"
+    FROM {source} WHERE level IN {KNOWN_LEVELS_SQL} GROUP BY {keys})
+  UNPIVOT (n FOR level IN ("DEBUG", "ERROR", "INFO", "WARN"))"""
+
+
+LEVEL_DISTRIBUTION_REPORT_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL}
+{unpivot_levels_sql("time_key", "pos")}
+ORDER BY time_key, level"""
+
+ERROR_INTERVAL_RANKING_REPORT_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL}
+SELECT time_key, count(*) FILTER (WHERE level = 'ERROR') AS n_errors
+FROM pos WHERE level IS NOT NULL GROUP BY time_key
+ORDER BY n_errors DESC, time_key"""
+
+LEVEL_TOTALS_REPORT_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL}
+SELECT level, count(*) AS n FROM pos WHERE level IS NOT NULL GROUP BY level ORDER BY level"""
+
+LONGEST_MESSAGE_REPORT_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL}
+SELECT level, max(length(msg_token)) AS max_len
+FROM pos WHERE level IN {KNOWN_LEVELS_SQL} AND msg_token IS NOT NULL
+GROUP BY level ORDER BY level"""
+
+TOP_ERROR_SECONDS_SQL = f"""
+WITH {POSITIONAL_TOKENS_SQL},
+counts AS (SELECT time_key, count(*) FILTER (WHERE level = 'ERROR') AS n_errors
+           FROM pos WHERE level IS NOT NULL GROUP BY time_key)
+SELECT time_key, n_errors, row_number() OVER (ORDER BY n_errors DESC, time_key) AS rank_no
+FROM counts QUALIFY rank_no <= 10"""
