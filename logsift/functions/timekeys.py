@@ -19,13 +19,14 @@ def second_of_day(time_key: Column) -> Column:
 
 
 def format_second_of_day(seconds: Column) -> Column:
-    """``HH:mm:ss`` of a second of day."""
-    return F.format_string(
+    """``HH:mm:ss`` of a second of day; NULL stays NULL."""
+    text = F.format_string(
         "%02d:%02d:%02d",
         (seconds / 3600).cast("long"),
         ((seconds / 60).cast("long") % 60),
         seconds % 60,
     )
+    return F.when(seconds.isNotNull(), text)
 
 
 def bucket_start(time_key: Column, seconds: int) -> Column:

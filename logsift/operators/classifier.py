@@ -1,41 +1,42 @@
 """A level classifier trained on message text with Spark ML.
 
-Messages are cut into word tokens, hashed into a fixed-width term vector
-(no vocabulary to collect), weighted by inverse document frequency and fed
-to a multinomial logistic regression. Every stage is a distributed Spark ML
-stage; the model is saved under the session's shared checkpoint folder.
+Log messages are mostly templates ("Request 1f2e3d completed in 12 ms") plus
+free text. Each message becomes a bag of tokens: its words with numbers
+masked, and a template token made of its first three words with numbers and
+hex ids masked. A message of a single word (an opaque payload) becomes one
+shared token, so random payloads do not flood the vocabulary. Tokens are
+hashed into a fixed-width vector (no vocabulary to collect) and a
+multinomial Naive Bayes model is fitted in one distributed pass. Every stage,
+the feature SQL included, is saved with the model.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
+MESSAGE_TOKENS_SQL = """
+SELECT *,
+       CASE WHEN size(split(message, ' ')) <= 1 THEN array('<one word>')
+            ELSE concat(
+              array(concat('t:', array_join(
+                slice(split(regexp_replace(message, '[0-9a-f]{6,}|[0-9]+', '#'), ' '), 1, 3), ' '))),
+              split(lower(regexp_replace(message, '[0-9]+', '#')), ' '))
+       END AS tokens
+FROM __THIS__"""
 
-def level_pipeline(max_iter: int = 40, reg_param: float = 1e-4) -> Pipeline:
-    """Tokens and word pairs of the message, hashed and IDF-weighted, into a logistic regression."""
-    tokenizer = RegexTokenizer(
-        inputCol="message", outputCol="words", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True
-    )
-    bigrams = NGram(n=2, inputCol="words", outputCol="pairs")
-    tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=NUM_FEATURES)
-    tf_pairs = HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=NUM_FEATURES)
-    assembled = VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf")
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+
+def level_pipeline(smoothing: float = 1.0) -> Pipeline:
+    """Message tokens, hashed term counts and a multinomial Naive Bayes model."""
+    tokens = SQLTransformer(statement=MESSAGE_TOKENS_SQL)
+    counts = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
     labels = StringIndexer(inputCol="level", outputCol="label", handleInvalid="error")
-    model = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        family="multinomial",
-        maxIter=max_iter,
-        regParam=reg_param,
-    )
-    return Pipeline(stages=[tokenizer, bigrams, tf_words, tf_pairs, assembled, idf, labels, model])
+    model = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing)
+    return Pipeline(stages=[tokens, counts, labels, model])
 
 
 def train_level_classifier(train: DataFrame, **params) -> PipelineModel:
