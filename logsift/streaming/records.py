@@ -152,7 +152,7 @@ def run_pattern_match_counts(
     events = without_resent(record_stream(spark, landing_dir))
     line = render_column("full")
     hits = F.filter(
-        F.array(*[F.when(line.rlike(s.pattern), F.lit(s.pattern_id)) for s in searches]),
+        F.array(*[F.when(line.rlike(s.pattern), F.lit(s.pattern_id).cast("long")) for s in searches]),
         lambda x: x.isNotNull(),
     )
     counts = (
