@@ -23,13 +23,19 @@ def max_before(
     value: str,
     out: str = "max_before",
     block: int = BLOCK_LINES,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same ``group`` with a smaller ``order``.
 
     Rows with a NULL ``value`` are kept but do not count. NULL when no earlier
-    row has a value.
+    row has a value. The input is read by two branches (block maxima and the
+    windows inside blocks); with ``materialize`` it is computed once and
+    checkpointed to the session's shared checkpoint folder, so an expensive
+    upstream parse is not run twice. Pass narrow rows.
     """
     blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
+    if materialize:
+        blocked = blocked.checkpoint(eager=True)
     per_block = blocked.groupBy(group, "_block").agg(F.max(value).alias("_block_max"))
     carried = per_block.select(
         group,

@@ -16,6 +16,7 @@ from logsift.functions import layout as L
 from logsift.functions.timekeys import bucket_start, format_second_of_day, second_of_day
 from logsift.functions.tokens import KNOWN_LEVELS
 from logsift.operators import reports as R
+from logsift.operators.dedup import drop_copies
 from logsift.operators import searches as S
 from logsift.operators.ordering import max_before
 from logsift.operators.parsing import PARSED_LAYOUT_COLUMNS, parse_log_layout
@@ -35,7 +36,7 @@ def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_log_layout_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct (file_path, line_no) with every parsed field."""
-    lines = log_lines(spark, tables_dir, "file_path", "line_no", "line").dropDuplicates(LINE_KEY)
+    lines = log_lines(spark, tables_dir, "file_path", "line_no", "line").transform(drop_copies)
     manifest = log_files(spark, tables_dir, "file_path", "layout_pattern")
     return parse_log_layout(lines, manifest).select(*PARSED_LAYOUT_COLUMNS)
 
@@ -105,7 +106,7 @@ def error_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         parsed_lines(spark, tables_dir)
         .where(~F.col("is_malformed") & F.col("level").isin(*KNOWN_LEVELS))
         .select("file_path", "line_no", "log_date", "time_key", "level")
-        .dropDuplicates(LINE_KEY)
+        .transform(drop_copies)
     )
     per_hour = logs.groupBy("log_date", F.substring("time_key", 1, 2).cast("int").alias("hour")).agg(
         F.count("*").alias("n_known"), F.count_if(F.col("level") == "ERROR").alias("n_errors")
@@ -124,7 +125,7 @@ def detect_file_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_path",
         "line_no",
         *[L.fits_layout(F.col("line"), F.lit(name)).alias(name) for name in L.LAYOUTS],
-    ).dropDuplicates(LINE_KEY)
+    ).transform(drop_copies)
     per_file = fits.groupBy("file_path").agg(
         F.count("*").alias("n_lines"), *[F.count_if(name).alias(f"n_{name}") for name in L.LAYOUTS]
     )
@@ -164,7 +165,7 @@ def _ordered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
             "time_key",
             L.millis_of_day(F.col("time_key"), F.col("time_text")).alias("t_ms"),
         )
-        .dropDuplicates(LINE_KEY)
+        .transform(drop_copies)
     )
 
 

@@ -18,6 +18,7 @@ from logsift.functions.draws import uniform
 from logsift.functions.layout import date_in_path
 from logsift.functions.tokens import KNOWN_LEVELS
 from logsift.operators import reports as R
+from logsift.operators.dedup import drop_copies
 from logsift.operators import searches as S
 from logsift.operators.parsing import parse_log_layout, parse_log_tokens
 from logsift.plans import reports as P
@@ -95,7 +96,7 @@ def host_daily_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_path", "line_no", (F.col("level") == "ERROR").alias("is_error")
     )
     per_file = (
-        flags.dropDuplicates(LINE_KEY)
+        flags.transform(drop_copies)
         .groupBy("file_path")
         .agg(
             F.count("*").alias("n_lines"),
@@ -157,7 +158,7 @@ def sampled_level_shares(
     )
     counts = (
         sample.where(F.col("level").isNotNull())
-        .dropDuplicates(LINE_KEY)
+        .transform(drop_copies)
         .groupBy("level")
         .agg(F.count("*").alias("n_sampled"))
     )
@@ -178,7 +179,7 @@ def _whole():
 def dedup_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (file_path, line_no): delivery repeats removed, equal text kept."""
     lines = log_lines(spark, tables_dir, "file_path", "line_no", "line")
-    return lines.dropDuplicates(LINE_KEY)
+    return lines.transform(drop_copies)
 
 
 def write_dedup_log_lines(spark: SparkSession, tables_dir: str, out_path: str) -> str:
@@ -208,7 +209,7 @@ def malformed_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("is_malformed").alias("layout_malformed"),
     )
     return (
-        flags.dropDuplicates(LINE_KEY)
+        flags.transform(drop_copies)
         .groupBy("file_path")
         .agg(
             F.count("*").alias("n_lines"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.layout import date_in_path
+from logsift.operators.dedup import drop_copies
 from logsift.sources.tables import log_files, log_lines
 
 LINE_KEY = ["file_path", "line_no"]
@@ -65,7 +66,7 @@ def archive_size_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = (
         log_lines(spark, tables_dir, "file_path", "line_no", "line")
         .select("file_path", "line_no", (F.octet_length("line") + 1).alias("b"))
-        .dropDuplicates(LINE_KEY)
+        .transform(drop_copies)
         .groupBy("file_path")
         .agg(F.sum("b").cast("long").alias("line_bytes"), F.count("*").alias("n_lines"))
     )

@@ -15,6 +15,7 @@ from logsift.functions.layout import LAYOUTS
 from logsift.functions.render import render_line
 from logsift.functions.tokens import KNOWN_LEVELS
 from logsift.operators import reports as R
+from logsift.operators.dedup import drop_copies
 from logsift.operators.parsing import parse_log_layout, render_column
 from logsift.plans.reports import KNOWN_LEVELS_SQL, level_distribution_from_lines, unpivot_levels_sql
 from logsift.sources.sinks import write_table
@@ -50,7 +51,7 @@ def render_parse_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per layout, how many distinct events survive rendering and parsing back unchanged."""
     events = log_records(
         spark, tables_dir, "event_id", "ts", "thread", "level", "logger", "message"
-    ).dropDuplicates(EVENT_KEY)
+    ).transform(drop_copies)
     per_layout = events.select(
         "*", F.explode(F.array(*[F.lit(name) for name in LAYOUTS])).alias("layout")
     )
@@ -98,7 +99,7 @@ def records_level_distribution(
         _events(spark, tables_dir, pattern)
         .where(F.col("level").isin(*KNOWN_LEVELS))
         .select("event_id", time_of_day().alias("time_key"), "level")
-        .dropDuplicates(EVENT_KEY)
+        .transform(drop_copies)
     )
     return R.level_distribution(events, ["time_key"])
 
@@ -114,7 +115,7 @@ def records_error_ranking(
     events = (
         _events(spark, tables_dir, pattern)
         .select("event_id", time_of_day().alias("time_key"), "level")
-        .dropDuplicates(EVENT_KEY)
+        .transform(drop_copies)
     )
     counts = events.groupBy("time_key").agg(
         F.count_if(F.col("level") == "ERROR").alias("n_errors")
@@ -124,7 +125,7 @@ def records_error_ranking(
 
 def records_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct events per stored level value; NULL is its own row."""
-    events = log_records(spark, tables_dir, "event_id", "level").dropDuplicates(EVENT_KEY)
+    events = log_records(spark, tables_dir, "event_id", "level").transform(drop_copies)
     return events.groupBy("level").agg(F.count("*").alias("n"))
 
 
@@ -136,14 +137,14 @@ def records_longest_message(
         _events(spark, tables_dir, pattern)
         .where(F.col("message").isNotNull() & F.col("level").isin(*KNOWN_LEVELS))
         .select("event_id", "level", F.length("message").alias("len"))
-        .dropDuplicates(EVENT_KEY)
+        .transform(drop_copies)
     )
     return events.groupBy("level").agg(F.max("len").cast("long").alias("max_len"))
 
 
 def dedup_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event_id with all its columns."""
-    return log_records(spark, tables_dir, *RECORD_COLUMNS).dropDuplicates(EVENT_KEY)
+    return log_records(spark, tables_dir, *RECORD_COLUMNS).transform(drop_copies)
 
 
 def write_dedup_log_records(spark: SparkSession, tables_dir: str, out_path: str) -> str:
@@ -155,9 +156,7 @@ def record_arrival_lag(
     spark: SparkSession, tables_dir: str, late_after_seconds: float = 3600.0
 ) -> DataFrame:
     """Per event day: events, events later than ``late_after_seconds``, and the greatest lag."""
-    events = log_records(spark, tables_dir, "event_id", "ts", "received_at").dropDuplicates(
-        EVENT_KEY
-    )
+    events = log_records(spark, tables_dir, "event_id", "ts", "received_at").transform(drop_copies)
     lag_us = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
     return (
         events.select(F.to_date("ts").alias("event_date"), lag_us.alias("lag_us"))
@@ -174,7 +173,7 @@ def daily_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the daily archive holds: each distinct event as a full-layout line under its ts date."""
     events = log_records(
         spark, tables_dir, "event_id", "ts", "thread", "level", "logger", "message"
-    ).dropDuplicates(EVENT_KEY)
+    ).transform(drop_copies)
     return events.select(
         "event_id", F.to_date("ts").alias("log_date"), render_column("full").alias("line")
     )
@@ -198,7 +197,7 @@ def level_classifier(
     examples = (
         log_records(spark, tables_dir, "event_id", "level", "message")
         .where(F.col("message").isNotNull() & F.col("level").isin(*CLASSIFIER_LEVELS))
-        .dropDuplicates(EVENT_KEY)
+        .transform(drop_copies)
     )
     held_out = F.col("event_id") % 10 == 0
     model = train_level_classifier(examples.where(~held_out))
