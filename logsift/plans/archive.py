@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.layout import date_in_path
+from logsift.operators.dedup import drop_copies
+from logsift.operators.parsing import render_column
 from logsift.plans.reports import level_distribution_from_lines
 from logsift.sources.text import scan_archive_retained
 
@@ -41,3 +43,17 @@ def retained_archive_level_distribution(
     """
     kept = scan_archive_retained(spark, archive_path, as_of, days)
     return level_distribution_from_lines(kept, pattern)
+
+
+def append_records_to_archive(records: DataFrame, archive_path: str, layout: str = "full") -> None:
+    """Append structured events to the archive as lines of ``layout``, under the date of ``ts``.
+
+    Each event_id is written once per call, in one Spark job, so a failed call
+    adds nothing. For appends that must stay exactly-once across restarts of
+    a continuously fed job, use :func:`logsift.streaming.records.run_archive_append`.
+    """
+    events = records.select("event_id", "ts", "thread", "level", "logger", "message").transform(
+        drop_copies
+    )
+    lines = events.select(render_column(layout).alias("line"), F.to_date("ts").alias("log_date"))
+    lines.write.mode("append").partitionBy("log_date").option("lineSep", "\n").text(archive_path)

@@ -8,7 +8,11 @@ import os
 import pytest
 
 from logsift.plans import jobs
-from logsift.plans.archive import append_lines_to_archive, retained_archive_level_distribution
+from logsift.plans.archive import (
+    append_lines_to_archive,
+    append_records_to_archive,
+    retained_archive_level_distribution,
+)
 from logsift.sources.text import scan_log_lines
 
 # Made-up log lines for the test, split over two files of one folder.
@@ -106,3 +110,24 @@ def test_retained_archive_reads_only_kept_days(spark, scratch):
     assert {r.time_key for r in report.collect()} == {"09:00:00", "11:00:00"}
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_records_archive_round_trip(spark, scratch):
+    import datetime as dt
+
+    # Made-up events for the test; the second is a re-sent copy of the first.
+    rows = [
+        (1, dt.datetime(2024, 1, 1, 23, 59, 59, 999999), "main", "INFO", "app.A", "last of day"),
+        (1, dt.datetime(2024, 1, 1, 23, 59, 59, 999999), "main", "INFO", "app.A", "last of day"),
+        (2, dt.datetime(2024, 1, 2, 0, 0, 0, 1000), "main", "ERROR", "app.B", "first of day"),
+    ]
+    records = spark.createDataFrame(
+        rows, "event_id BIGINT, ts TIMESTAMP_NTZ, thread STRING, level STRING, logger STRING, message STRING"
+    )
+    archive = os.path.join(scratch, "events")
+    append_records_to_archive(records, archive)
+    got = sorted((str(r.log_date), r.value) for r in spark.read.text(archive).collect())
+    assert got == [
+        ("2024-01-01", "23:59:59.999 [main] INFO  app.A - last of day"),
+        ("2024-01-02", "00:00:00.001 [main] ERROR app.B - first of day"),
+    ]
