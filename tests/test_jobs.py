@@ -131,3 +131,34 @@ def test_records_archive_round_trip(spark, scratch):
         ("2024-01-01", "23:59:59.999 [main] INFO  app.A - last of day"),
         ("2024-01-02", "00:00:00.001 [main] ERROR app.B - first of day"),
     ]
+
+
+def test_table_writers(spark, small_tables, scratch):
+    from logsift.plans import layout as LP
+    from logsift.plans import lines as LN
+    from logsift.plans import records as RC
+
+    LN.write_dedup_log_lines(spark, small_tables, os.path.join(scratch, "lines"))
+    assert spark.read.parquet(os.path.join(scratch, "lines")).count() == LN.dedup_log_lines(spark, small_tables).count()
+    RC.write_dedup_log_records(spark, small_tables, os.path.join(scratch, "events"))
+    assert spark.read.parquet(os.path.join(scratch, "events")).count() == RC.dedup_log_records(spark, small_tables).count()
+    table, quarantine = LP.write_parsed_with_quarantine(
+        spark, small_tables, os.path.join(scratch, "parsed"), os.path.join(scratch, "quarantine")
+    )
+    parsed = spark.read.parquet(table)
+    assert parsed.count() == LP.parse_log_layout_table(spark, small_tables).count()
+    bad = spark.read.parquet(quarantine)
+    assert bad.columns == ["file_path", "line_no", "log_date"]
+    assert bad.count() == parsed.where("is_malformed").count() > 0
+    with pytest.raises(FileExistsError):
+        LN.write_dedup_log_lines(spark, small_tables, os.path.join(scratch, "lines"))
+
+
+def test_skip_reports(spark, small_tables):
+    from logsift.plans import layout as LP
+    from logsift.plans import simulator as SM
+
+    skipped = {r.reason for r in LP.skipped_saved_searches(spark, small_tables).collect()}
+    assert skipped == {"bad_pattern", "bad_width"}
+    rejected = {r.reason for r in SM.rejected_configs(spark, small_tables).collect()}
+    assert rejected and None not in rejected
