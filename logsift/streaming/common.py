@@ -3,13 +3,15 @@
 Inputs arrive as files dropped into a landing folder; Spark's file source
 remembers which files it has taken in the query's checkpoint, so a restarted
 query resumes where it stopped. Aggregations run in update mode and every
-micro-batch writes its updated rows into its own ``batch_id=N`` folder,
-replaced whole if the batch runs again, so a retried batch never counts twice;
-the current result is the newest update of each key.
+micro-batch attempt writes its updated rows into a folder of its own under
+``batch_id=N``. A batch that runs again after a failure recomputes the same
+rows, so readers take the newest batch of each key and one copy of it; no
+batch is counted twice and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,7 +45,7 @@ def write_updates(updates: DataFrame, updates_dir: str, checkpoint: str) -> Stre
     """Run an update-mode aggregation, each micro-batch to ``updates_dir/batch_id=N``."""
 
     def _batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_dir}/batch_id={batch_id}")
+        batch.write.parquet(f"{updates_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return run_to_end(
         updates.writeStream.outputMode("update")
@@ -61,9 +63,9 @@ def latest_values(spark: SparkSession, updates_dir: str, keys: Sequence[str]) ->
     key over that key's few updates.
     """
     updates = spark.read.parquet(updates_dir)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc(), F.col("attempt"))
     return (
         updates.withColumn("_rank", F.row_number().over(newest))
         .where(F.col("_rank") == 1)
-        .drop("_rank", "batch_id")
+        .drop("_rank", "batch_id", "attempt")
     )
