@@ -21,16 +21,20 @@ from pyspark.sql.types import StructType
 
 
 def landing_stream(
-    spark: SparkSession, landing_dir: str, schema: StructType | str, files_per_batch: int = 1
+    spark: SparkSession,
+    landing_dir: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """New Parquet files of ``landing_dir`` as a stream, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", int(files_per_batch))
-        .option("latestFirst", "false")
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+    """New Parquet files of ``landing_dir`` as a stream, oldest first.
+
+    Each micro-batch takes every file that has landed since the last one,
+    or at most ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.option("recursiveFileLookup", "true").parquet(landing_dir)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

@@ -38,7 +38,7 @@ def delivered_lines(
     spark: SparkSession,
     landing_dir: str,
     manifest: DataFrame,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     window: str = REDELIVERY_WINDOW,
 ) -> DataFrame:
     """Each delivered line once, with its file's declared layout.

@@ -24,7 +24,9 @@ RECORD_SCHEMA = (
 DEDUP_DELAY = "1 hour"
 
 
-def record_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def record_stream(
+    spark: SparkSession, landing_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     return landing_stream(spark, landing_dir, RECORD_SCHEMA, files_per_batch)
 
 
