@@ -88,6 +88,35 @@ def layout_field(line: Column, layout: Column, field: str) -> Column:
     return expr
 
 
+# Separator for the one-pass split of a fitting line into its fields. A line
+# that contains it is parsed field by field instead, so results stay exact.
+PART_SEP = "\u0001"
+
+
+def _parts_one(line: Column, name: str) -> Column:
+    n = len(_GROUPS[name])
+    template = PART_SEP.join(f"${i}" for i in range(1, n + 1))
+    return F.split(F.regexp_replace(line, LAYOUT_REGEX[name], template), PART_SEP, n)
+
+
+def layout_parts(line: Column, layout: Column) -> Column:
+    """All fields of a line that fits ``layout``, in group order, from one regex pass."""
+    expr = F.lit(None).cast("array<string>")
+    for name in reversed(LAYOUTS):
+        expr = F.when(layout == name, _parts_one(line, name)).otherwise(expr)
+    return expr
+
+
+def field_from_parts(parts: Column, layout: Column, field: str) -> Column:
+    """One field out of :func:`layout_parts`; NULL where the layout lacks it."""
+    expr = F.lit(None).cast("string")
+    for name in reversed(LAYOUTS):
+        group = _GROUPS[name].get(field)
+        value = F.get(parts, group - 1) if group is not None else F.lit(None).cast("string")
+        expr = F.when(layout == name, value).otherwise(expr)
+    return expr
+
+
 def time_key_from_text(time_text: Column, layout: Column) -> Column:
     """``HH:mm:ss`` zero-padded, from the time text of a parsed line."""
     compact_key = F.concat(

@@ -86,8 +86,19 @@ def parse_log_layout(
     lay = F.col("layout")
     staged = staged.withColumn("is_malformed", ~L.fits_layout(line, lay))
     ok = ~F.col("is_malformed")
-    fields = {f: F.when(ok, L.layout_field(line, lay, f)) for f in L.FIELDS}
-    parsed = staged.select("*", *[c.alias(f) for f, c in fields.items()])
+    # One regex pass splits a fitting line into all its fields; the rare line
+    # holding the split separator is read field by field.
+    staged = staged.withColumn(
+        "_parts", F.when(ok & ~line.contains(L.PART_SEP), L.layout_parts(line, lay))
+    )
+    parts = F.col("_parts")
+    fields = {
+        f: F.when(parts.isNotNull(), L.field_from_parts(parts, lay, f)).when(
+            ok, L.layout_field(line, lay, f)
+        )
+        for f in L.FIELDS
+    }
+    parsed = staged.select("*", *[c.alias(f) for f, c in fields.items()]).drop("_parts")
     return parsed.select(
         "*",
         L.date_in_path(F.col("file_path")).alias("log_date")

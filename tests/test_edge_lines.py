@@ -138,3 +138,11 @@ def test_buckets(spark):
     with pytest.raises(ValueError):
         R.bucket_time(df, 0)
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_separator_character_in_a_field(spark):
+    # Made-up line whose thread holds the control character the fast split uses.
+    line = "10:00:00.000 [a\u0001b] WARN  app.A - msg \u0001 tail"
+    df = spark.createDataFrame([("/l/app.2024-01-01.log", 1, line)], "file_path STRING, line_no BIGINT, line STRING")
+    row = parse_log_layout(df, layout="full").first()
+    assert (row.thread, row.level, row.logger, row.message) == ("a\u0001b", "WARN", "app.A", "msg \u0001 tail")
