@@ -24,7 +24,6 @@ from logsift.plans.reports import KNOWN_LEVELS_SQL, unpivot_levels_sql
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import log_files, log_lines, search_patterns
 
-LINE_KEY = ["file_path", "line_no"]
 
 
 def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

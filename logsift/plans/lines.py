@@ -21,12 +21,10 @@ from logsift.operators import reports as R
 from logsift.operators.dedup import drop_copies
 from logsift.operators import searches as S
 from logsift.operators.parsing import parse_log_layout, parse_log_tokens
-from logsift.plans import reports as P
 from logsift.plans.reports import KNOWN_LEVELS_SQL, POSITIONAL_TOKENS_SQL, unpivot_levels_sql
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import log_files, log_lines, search_patterns
 
-LINE_KEY = ["file_path", "line_no"]
 
 
 def parse_log_tokens_table(
@@ -266,10 +264,17 @@ def report_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``no_gap_fill`` (every key has a non-zero row) and ``error_sum`` (second
     report's errors sum to the third's ERROR total).
     """
-    lines = log_lines(spark, tables_dir, "line")
-    d1 = P.level_distribution_from_lines(lines)
-    d2 = P.error_ranking_from_lines(lines)
-    d3 = P.level_totals_from_lines(lines)
+    # Lines are tokenized once; the narrow (time_key, level) table is written
+    # to the checkpoint folder and the three reports are built from it with
+    # the same operators the report jobs use.
+    tokens = (
+        parse_log_tokens(log_lines(spark, tables_dir, "line"))
+        .select("time_key", "level")
+        .checkpoint(eager=True)
+    )
+    d1 = R.level_distribution(tokens, ["time_key"])
+    d2 = R.error_counts(tokens, ["time_key"])
+    d3 = R.level_counts(tokens)
 
     def holds(df: DataFrame, cond) -> DataFrame:
         return df.agg(F.coalesce(F.every(cond), F.lit(True)).alias("passed"))

@@ -11,7 +11,6 @@ from logsift.functions.layout import date_in_path
 from logsift.operators.dedup import drop_copies
 from logsift.sources.tables import log_files, log_lines
 
-LINE_KEY = ["file_path", "line_no"]
 
 # Day a retention question is asked about when none is given.
 DEFAULT_AS_OF = "2024-04-10"

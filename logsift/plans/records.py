@@ -21,7 +21,6 @@ from logsift.plans.reports import KNOWN_LEVELS_SQL, level_distribution_from_line
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import log_records
 
-EVENT_KEY = ["event_id"]
 RECORD_COLUMNS = ("event_id", "ts", "received_at", "host", "thread", "level", "logger", "message")
 
 

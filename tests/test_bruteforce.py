@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators.ordering import max_before
 from logsift.plans import layout, lines, records, simulator
-from logsift.plans.layout import DISTINCT_LINES_SQL, ALL_LINES_SQL, layout_parse_sql
+from logsift.plans.layout import ALL_LINES_SQL, layout_parse_sql
 from logsift.plans.reports import POSITIONAL_TOKENS_SQL
 from tests.helpers import duckdb_over
 
