@@ -1,7 +1,8 @@
 """Report jobs from a folder of text logs to report files.
 
-Run one with ``spark-submit -m logsift.plans.jobs <job> <input> <output>
-[pattern]``, where ``<job>`` is one of ``levels``, ``errors``, ``totals``,
+Run one with ``spark-submit --py-files logsift.zip logsift/plans/jobs.py <job>
+<input> <output> [pattern]`` (or ``python -m logsift.plans.jobs ...`` on one
+machine), where ``<job>`` is one of ``levels``, ``errors``, ``totals``,
 ``longest`` or ``longest-csv``. Every text file under ``<input>`` is read,
 one row per line. The output folder must not exist; it appears only once the
 whole report is committed, so a rerun after a failed run writes the same
