@@ -228,3 +228,22 @@ def test_synth_table_rows_and_law(spark, small_tables):
         | (F.col("time_key") != F.date_format("ts", "HH:mm:ss"))
     )
     assert bad.count() == 0
+
+
+def test_simulated_files_and_partitioning(spark, small_tables, scratch):
+    out = os.path.join(scratch, "simulated")
+    simulator.write_simulated_log_files(spark, small_tables, out)
+    days = sorted(d for d in os.listdir(out) if d.startswith("log_date="))
+    written = spark.read.text(out)
+    expected = simulator.simulate_log_files(spark, small_tables)
+    assert written.count() == expected.count() > 0
+    assert len(days) == expected.select("log_date").distinct().count()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(simulator.synth_log_table(spark, small_tables).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        b = sorted(simulator.synth_log_table(spark, small_tables).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
