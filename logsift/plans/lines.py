@@ -74,18 +74,17 @@ def level_distribution_by_host(
 ) -> DataFrame:
     """First report per host, the host taken from the manifest.
 
-    Lines are first counted per (file, second, level) inside each task, so the
-    manifest join sees one row per file and second instead of every line.
+    Lines are narrowed to (file, second, level) before they meet the
+    manifest; the optimizer broadcasts the two-column manifest when it is
+    small, so the only shuffle is the (host, second) aggregation, which
+    combines inside each task first. Lines of files the manifest lacks get a
+    NULL host.
     """
     lines = R.filter_by_pattern(log_lines(spark, tables_dir, "file_path", "line"), pattern)
     logs = R.filter_known_levels(parse_log_tokens(lines).select("file_path", "time_key", "level"))
-    per_file = logs.groupBy("file_path", "time_key", "level").agg(F.count("*").alias("c"))
     hosts = log_files(spark, tables_dir, "file_path", "host")
-    per_host = per_file.join(hosts, "file_path", "left").select("host", "time_key", "level", "c")
-    wide = per_host.groupBy("host", "time_key").agg(
-        *[F.sum(F.when(F.col("level") == lv, F.col("c")).otherwise(0)).alias(lv) for lv in KNOWN_LEVELS]
-    )
-    return wide.unpivot(["host", "time_key"], list(KNOWN_LEVELS), "level", "n")
+    hosted = logs.join(hosts, "file_path", "left").select("host", "time_key", "level")
+    return R.level_distribution(hosted, ["host", "time_key"])
 
 
 def host_daily_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
