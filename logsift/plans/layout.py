@@ -200,9 +200,9 @@ def saved_search_error_buckets(spark: SparkSession, tables_dir: str) -> DataFram
     """For each usable saved search, matching ERROR lines per bucket of its own width.
 
     Lines are tested against every search of a chunk in one scan; each line
-    yields the indexes of the searches it matches, which are counted per
-    (search, second of day) inside each task before any shuffle. Buckets are
-    formed from those per-second counts.
+    yields the indexes of the searches it matches, with the bucket of that
+    search's width, and the counts per (search, bucket) combine inside each
+    task before the one shuffle.
     """
     searches = S.usable_searches(search_patterns(spark, tables_dir), need_width=True)
     logs = (
@@ -218,19 +218,16 @@ def saved_search_error_buckets(spark: SparkSession, tables_dir: str) -> DataFram
             ),
             lambda x: x.isNotNull(),
         )
-        per_second = (
-            logs.select(F.explode(hits).alias("idx"), "sec", "level")
-            .groupBy("idx", "sec")
-            .agg(F.count_if(F.col("level") == "ERROR").alias("n_errors"))
-        )
         ids = F.element_at(F.array(*[F.lit(s.pattern_id) for s in chunk]), F.col("idx") + 1)
         widths = F.element_at(F.array(*[F.lit(s.seconds) for s in chunk]), F.col("idx") + 1)
         start = F.col("sec") - F.col("sec") % widths
         parts.append(
-            per_second.groupBy(
+            logs.select(F.explode(hits).alias("idx"), "sec", "level")
+            .groupBy(
                 ids.cast("long").alias("pattern_id"),
                 format_second_of_day(start).alias("bucket_start"),
-            ).agg(F.sum("n_errors").cast("long").alias("n_errors"))
+            )
+            .agg(F.count_if(F.col("level") == "ERROR").alias("n_errors"))
         )
     if not parts:
         return spark.createDataFrame([], "pattern_id BIGINT, bucket_start STRING, n_errors BIGINT")
