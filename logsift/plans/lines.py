@@ -11,22 +11,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.draws import uniform
 from logsift.functions.layout import date_in_path
 from logsift.functions.tokens import KNOWN_LEVELS
 from logsift.operators import reports as R
-from logsift.operators.dedup import drop_copies
 from logsift.operators import searches as S
+from logsift.operators.dedup import drop_copies
 from logsift.operators.parsing import parse_log_layout, parse_log_tokens
 from logsift.plans.reports import KNOWN_LEVELS_SQL, POSITIONAL_TOKENS_SQL, unpivot_levels_sql
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import log_files, log_lines, search_patterns
 
 
-
 def parse_log_tokens_table(
     spark: SparkSession, tables_dir: str, strict: bool = False
 ) -> DataFrame:
@@ -162,17 +161,11 @@ def sampled_level_shares(
     return counts.select(
         "level",
         "n_sampled",
-        (F.col("n_sampled") / F.sum("n_sampled").over(_whole())).alias("share"),
+        # One frame over the per-level counts: a handful of rows, never lines.
+        (F.col("n_sampled") / F.sum("n_sampled").over(Window.partitionBy())).alias("share"),
     )
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    # One frame over the per-level counts: a handful of rows, never lines.
-    return Window.partitionBy()
-
-
 def dedup_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (file_path, line_no): delivery repeats removed, equal text kept."""
     lines = log_lines(spark, tables_dir, "file_path", "line_no", "line")
