@@ -1,9 +1,9 @@
 """Jobs over structured log events (``log_records``).
 
 A re-sent event repeats as an exact copy, so each job counts an event once by
-de-duplicating on ``event_id`` after narrowing the event to the columns the
-job reads; the pattern search, when there is one, runs on the event's
-full-layout line before that shuffle.
+dropping copies after narrowing the event to the columns the job reads; the
+pattern search, when there is one, runs on the event's full-layout line
+before that shuffle.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from logsift.functions.layout import LAYOUTS
 from logsift.functions.render import render_line
 from logsift.functions.tokens import KNOWN_LEVELS
 from logsift.operators import reports as R
+from logsift.operators.classifier import predict_levels, train_level_classifier
 from logsift.operators.dedup import drop_copies
 from logsift.operators.parsing import parse_log_layout, render_column
 from logsift.plans.reports import KNOWN_LEVELS_SQL, level_distribution_from_lines, unpivot_levels_sql
+from logsift.session import new_state_path
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import log_records
 
@@ -190,9 +192,6 @@ def level_classifier(
     The model is trained only on the other events and saved to ``model_path``
     (by default a fresh folder under the session's checkpoint folder).
     """
-    from logsift.operators.classifier import predict_levels, train_level_classifier
-    from logsift.session import new_state_path
-
     examples = (
         log_records(spark, tables_dir, "event_id", "level", "message")
         .where(F.col("message").isNotNull() & F.col("level").isin(*CLASSIFIER_LEVELS))
