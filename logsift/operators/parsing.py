@@ -57,6 +57,7 @@ def parse_log_layout(
     manifest: DataFrame | None = None,
     layout: str | None = None,
     line_col: str = "line",
+    strict: bool = False,
 ) -> DataFrame:
     """Parse each line by its file's layout into every field.
 
@@ -65,7 +66,8 @@ def parse_log_layout(
     else ``full`` when the line fits it and ``short`` otherwise. Adds
     ``log_date, layout, time_text, time_key, thread, level, logger, message,
     msg_token, is_malformed``; a line that does not fit, or has an invalid
-    time, is malformed with NULL fields.
+    time, is malformed with NULL fields. With ``strict`` the job fails on the
+    first malformed line it reads instead.
     """
     line = F.col(line_col)
     if layout is not None and layout in lines.columns:
@@ -84,7 +86,12 @@ def parse_log_layout(
         staged = lines.withColumn("layout", L.layout_for_line(F.lit(None).cast("string"), line))
 
     lay = F.col("layout")
-    staged = staged.withColumn("is_malformed", ~L.fits_layout(line, lay))
+    malformed = ~L.fits_layout(line, lay)
+    if strict:
+        malformed = F.when(
+            malformed, F.raise_error(F.concat(F.lit("line does not fit its layout: "), line))
+        ).otherwise(F.lit(False))
+    staged = staged.withColumn("is_malformed", malformed)
     ok = ~F.col("is_malformed")
     # One regex pass splits a fitting line into all its fields; the rare line
     # holding the split separator is read field by field.

@@ -146,3 +146,11 @@ def test_separator_character_in_a_field(spark):
     df = spark.createDataFrame([("/l/app.2024-01-01.log", 1, line)], "file_path STRING, line_no BIGINT, line STRING")
     row = parse_log_layout(df, layout="full").first()
     assert (row.thread, row.level, row.logger, row.message) == ("a\u0001b", "WARN", "app.A", "msg \u0001 tail")
+
+
+def test_strict_layout_parse(spark):
+    good = spark.createDataFrame([("10:00:00.000 [main] INFO  app.A - ok",)], "line STRING")
+    assert parse_log_layout(good, layout="full", strict=True).first().message == "ok"
+    bad = spark.createDataFrame([("not a log line",)], "line STRING")
+    with pytest.raises(Exception, match="does not fit its layout"):
+        parse_log_layout(bad, layout="full", strict=True).select("is_malformed").collect()
