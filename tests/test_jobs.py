@@ -162,3 +162,18 @@ def test_skip_reports(spark, small_tables):
     assert skipped == {"bad_pattern", "bad_width"}
     rejected = {r.reason for r in SM.rejected_configs(spark, small_tables).collect()}
     assert rejected and None not in rejected
+
+
+def test_streaming_command_line(spark, small_tables, scratch):
+    from logsift.streaming import cli
+
+    landing = os.path.join(scratch, "landing")
+    spark.read.parquet(os.path.join(small_tables, "log_records.parquet")).write.parquet(
+        os.path.join(landing, "delivery-0")
+    )
+    out, checkpoint = os.path.join(scratch, "events"), os.path.join(scratch, "checkpoint")
+    args = ["record-dedup", "--landing", landing, "--out", out, "--checkpoint", checkpoint]
+    assert cli.main(args) == 0
+    assert cli.main(args) == 0
+    events = spark.read.parquet(out)
+    assert events.count() == events.select("event_id").distinct().count() > 0
