@@ -247,3 +247,42 @@ def test_simulated_files_and_partitioning(spark, small_tables, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def _expected_shares(ranges):
+    """Share of each level when u is uniform on [0, 1): first closed range by low bound wins."""
+    ordered = sorted((min(b), max(b), lv.upper()) for lv, b in ranges)
+    cuts = sorted({0.0, 1.0, *[x for lo, hi, _ in ordered for x in (lo, hi) if 0.0 <= x <= 1.0]})
+    shares = {}
+    for a, b in zip(cuts, cuts[1:]):
+        mid = (a + b) / 2
+        level = next((lv for lo, hi, lv in ordered if lo <= mid <= hi), "INFO")
+        shares[level] = shares.get(level, 0.0) + (b - a)
+    return shares
+
+
+def test_synth_shares_within_bounds(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    con = duckdb_over(tables)
+    ranges = {}
+    for cid, level, bounds in con.execute("SELECT DISTINCT config_id, level, bounds FROM sim_level_ranges").fetchall():
+        ranges.setdefault(cid, []).append((level, bounds))
+    freq = dict(con.execute("SELECT config_id, coalesce(frequency, 0.05) FROM sim_configs").fetchall())
+    events = simulator.synth_events(spark, tables)
+    per = events.groupBy("config_id", "level").agg(F.count("*").alias("n"), F.count_if("planted").alias("p")).collect()
+    totals, levels, planted = {}, {}, {}
+    for r in per:
+        totals[r.config_id] = totals.get(r.config_id, 0) + r.n
+        planted[r.config_id] = planted.get(r.config_id, 0) + r.p
+        levels.setdefault(r.config_id, {})[r.level] = r.n
+    checked = 0
+    for cid, n in totals.items():
+        if n < 1000:
+            continue
+        checked += 1
+        for level, p in _expected_shares(ranges[cid]).items():
+            share = levels[cid].get(level, 0) / n
+            assert abs(share - p) <= 4 * math.sqrt(p * (1 - p) / n) + 1e-12, (cid, level, share, p)
+        f = freq[cid]
+        assert abs(planted[cid] / n - f) <= 4 * math.sqrt(f * (1 - f) / n) + 1e-12, (cid, f)
+    assert checked > 0
