@@ -286,3 +286,36 @@ def test_synth_shares_within_bounds(spark, data_root):
         f = freq[cid]
         assert abs(planted[cid] / n - f) <= 4 * math.sqrt(f * (1 - f) / n) + 1e-12, (cid, f)
     assert checked > 0
+
+
+def test_inject_and_assign_on_events(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    original = {
+        r.event_id: r.message
+        for r in spark.read.parquet(os.path.join(tables, "log_records.parquet"))
+        .where("message IS NOT NULL").select("event_id", "message").distinct().collect()
+    }
+    rows = simulator.inject_pattern(spark, tables).collect()
+    assert len(rows) == len(original)
+    rx = re.compile(simulator.PLANTED_PATTERN)
+    n_injected = 0
+    for r in rows:
+        m = original[r.event_id]
+        if not r.injected:
+            assert r.message == m
+            continue
+        n_injected += 1
+        half = len(m) // 2
+        assert r.message.startswith(m[:half]) and r.message.endswith(m[half:]) and rx.search(r.message)
+    f, n = simulator.DEFAULT_INJECT_FREQUENCY, len(rows)
+    assert abs(n_injected / n - f) <= 4 * math.sqrt(f * (1 - f) / n)
+
+    con = duckdb_over(tables)
+    valid = [r.config_id for r in simulator.validate_level_ranges(spark, tables).collect() if r.is_valid]
+    ranges = con.execute(
+        f"SELECT DISTINCT level, bounds FROM sim_level_ranges WHERE config_id = {min(valid)}"
+    ).fetchall()
+    levels = [r.level for r in simulator.assign_levels(spark, tables).collect()]
+    for level, p in _expected_shares(ranges).items():
+        share = levels.count(level) / len(levels)
+        assert abs(share - p) <= 4 * math.sqrt(p * (1 - p) / len(levels)) + 1e-12
