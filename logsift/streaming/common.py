@@ -20,6 +20,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+def _epoch():
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+
+
+def event_time(column: str):
+    """A wall-clock ``TIMESTAMP_NTZ`` column as the ``TIMESTAMP`` a watermark needs.
+
+    The wall-clock time is read as UTC, whatever the session time zone, so no
+    daylight-saving gap or repeat can move an event; :func:`wall_clock` turns
+    results back.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(column)))
+
+
+def wall_clock(instant):
+    """The ``TIMESTAMP_NTZ`` wall-clock time of an instant made by :func:`event_time`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def landing_stream(
     spark: SparkSession,
     landing_dir: str,

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from logsift.functions import layout as L
 from logsift.operators.parsing import parse_log_layout, parse_log_tokens
-from logsift.streaming.common import landing_stream, latest_values, run_to_end, write_updates
+from logsift.streaming.common import (
+    event_time,
+    landing_stream,
+    latest_values,
+    run_to_end,
+    write_updates,
+)
 
 LINE_SCHEMA = "file_path STRING, line_no BIGINT, line STRING"
 
@@ -53,7 +59,7 @@ def delivered_lines(
     files = manifest.select(
         "file_path",
         L.declared_layout(F.col("layout_pattern")).alias("declared_layout"),
-        F.col("modified_at").cast("timestamp").alias("_modified_at"),
+        event_time("modified_at").alias("_modified_at"),
     )
     joined = lines.join(files, "file_path", "left").withColumn(
         "_event_time", F.coalesce(F.col("_modified_at"), F.col("_landed_at"))

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from logsift.functions.tokens import KNOWN_LEVELS
 from logsift.operators.parsing import render_column
 from logsift.operators.searches import Search
-from logsift.streaming.common import landing_stream, latest_values, run_to_end, write_updates
+from logsift.streaming.common import (
+    event_time,
+    landing_stream,
+    latest_values,
+    run_to_end,
+    wall_clock,
+    write_updates,
+)
 
 RECORD_SCHEMA = (
     "event_id BIGINT, ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, host STRING, "
@@ -30,16 +37,6 @@ def record_stream(
     return landing_stream(spark, landing_dir, RECORD_SCHEMA, files_per_batch)
 
 
-def event_time(column: str):
-    """A wall-clock ``TIMESTAMP_NTZ`` column as the ``TIMESTAMP`` a watermark needs.
-
-    The cast reads the wall-clock time in the session time zone and the
-    results are cast back the same way, so keep the session zone fixed (UTC
-    avoids daylight-saving gaps).
-    """
-    return F.col(column).cast("timestamp")
-
-
 def without_resent(events: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """Drop re-sent copies of an event (same ``event_id``), with state bounded by ``delay``."""
     return (
@@ -129,7 +126,7 @@ def run_error_counts_watermarked(
         events.where(F.col("level") == "ERROR")
         .groupBy(F.window("_event_time", "1 minute").alias("w"))
         .agg(F.count("*").alias("n_errors"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "n_errors")
+        .select(wall_clock(F.col("w.start")).alias("window_start"), "n_errors")
     )
     write_updates(counts, updates_dir, checkpoint)
     return updates_dir
