@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.session import materialize as materialize_table
+
 BLOCK_LINES = 100_000
 
 
@@ -30,12 +32,12 @@ def max_before(
     Rows with a NULL ``value`` are kept but do not count. NULL when no earlier
     row has a value. The input is read by two branches (block maxima and the
     windows inside blocks); with ``materialize`` it is computed once and
-    checkpointed to the session's shared checkpoint folder, so an expensive
-    upstream parse is not run twice. Pass narrow rows.
+    written as a table to the session's shared checkpoint folder, so an
+    expensive upstream parse is not run twice. Pass narrow rows.
     """
     blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
     if materialize:
-        blocked = blocked.checkpoint(eager=True)
+        blocked = materialize_table(blocked, "running-max")
     per_block = blocked.groupBy(group, "_block").agg(F.max(value).alias("_block_max"))
     carried = per_block.select(
         group,

@@ -22,6 +22,7 @@ from logsift.operators import searches as S
 from logsift.operators.dedup import drop_copies
 from logsift.operators.parsing import parse_log_layout, parse_log_tokens
 from logsift.plans.reports import KNOWN_LEVELS_SQL, POSITIONAL_TOKENS_SQL, unpivot_levels_sql
+from logsift.session import materialize
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import log_files, log_lines, search_patterns
 
@@ -259,10 +260,9 @@ def report_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Lines are tokenized once; the narrow (time_key, level) table is written
     # to the checkpoint folder and the three reports are built from it with
     # the same operators the report jobs use.
-    tokens = (
-        parse_log_tokens(log_lines(spark, tables_dir, "line"))
-        .select("time_key", "level")
-        .checkpoint(eager=True)
+    tokens = materialize(
+        parse_log_tokens(log_lines(spark, tables_dir, "line")).select("time_key", "level"),
+        "consistency-tokens",
     )
     d1 = R.level_distribution(tokens, ["time_key"])
     d2 = R.error_counts(tokens, ["time_key"])

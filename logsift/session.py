@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job wants on any cluster: adaptive execution coalesces small
 # shuffle partitions, splits skewed ones (a single host, file or second can
@@ -48,3 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_state_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run's state."""
     return f"{checkpoint_root(spark)}/logsift/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, but stores the rows
+    columnar and compressed, which keeps per-line intermediate tables small.
+    The folder is new for every call.
+    """
+    path = new_state_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
