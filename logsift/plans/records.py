@@ -19,7 +19,7 @@ from logsift.operators.classifier import predict_levels, train_level_classifier
 from logsift.operators.dedup import drop_copies
 from logsift.operators.parsing import parse_log_layout, render_column
 from logsift.plans.reports import KNOWN_LEVELS_SQL, level_distribution_from_lines, unpivot_levels_sql
-from logsift.session import new_state_path
+from logsift.session import materialize, new_state_path
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import log_records
 
@@ -192,10 +192,13 @@ def level_classifier(
     The model is trained only on the other events and saved to ``model_path``
     (by default a fresh folder under the session's checkpoint folder).
     """
-    examples = (
+    # Fitting reads the examples twice (label index, model) and prediction
+    # once more, so the de-duplicated examples are written once and reused.
+    examples = materialize(
         log_records(spark, tables_dir, "event_id", "level", "message")
         .where(F.col("message").isNotNull() & F.col("level").isin(*CLASSIFIER_LEVELS))
-        .transform(drop_copies)
+        .transform(drop_copies),
+        "classifier-examples",
     )
     held_out = F.col("event_id") % 10 == 0
     model = train_level_classifier(examples.where(~held_out))
