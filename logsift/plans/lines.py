@@ -21,6 +21,7 @@ from logsift.operators import reports as R
 from logsift.operators import searches as S
 from logsift.operators.dedup import drop_copies
 from logsift.operators.parsing import parse_log_layout, parse_log_tokens
+from logsift.plans.layout import DISTINCT_LINES_SQL, layout_parse_sql
 from logsift.plans.reports import KNOWN_LEVELS_SQL, POSITIONAL_TOKENS_SQL, unpivot_levels_sql
 from logsift.session import materialize
 from logsift.sources.sinks import write_table
@@ -415,3 +416,20 @@ SELECT DISTINCT file_path, line_no, line FROM log_lines"""
 REPORT_CONSISTENCY_CHECK_SQL = """
 SELECT * FROM (VALUES ('fours', true), ('totals', true), ('errors', true),
                       ('no_gap_fill', true), ('error_sum', true)) AS c("check", passed)"""
+
+MALFORMED_LINE_SUMMARY_SQL = f"""
+WITH {layout_parse_sql(DISTINCT_LINES_SQL)},
+tokd AS (SELECT file_path, is_malformed, string_split(rtrim(line, ' '), ' ') AS t FROM parsed),
+flags AS (
+  SELECT file_path, is_malformed,
+         len(t) < 3 AS few,
+         len(t) >= 3 AND t[3] NOT IN {KNOWN_LEVELS_SQL} AS unknown,
+         len(t) >= 3 AND t[3] IN {KNOWN_LEVELS_SQL}
+           AND (CASE WHEN t[3] IN ('INFO', 'WARN') THEN t[7] ELSE t[6] END) IS NULL AS no_message
+  FROM tokd)
+SELECT file_path, count(*) AS n_lines,
+       count(*) FILTER (WHERE few) AS n_few_tokens,
+       count(*) FILTER (WHERE unknown) AS n_unknown_level,
+       count(*) FILTER (WHERE no_message) AS n_no_message,
+       count(*) FILTER (WHERE is_malformed) AS n_layout_malformed
+FROM flags GROUP BY file_path"""
