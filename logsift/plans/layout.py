@@ -343,7 +343,11 @@ def layout_parse_sql(source: str) -> str:
 
 
 def _bucket_sql(seconds: int) -> str:
-    s = "(CAST(substr(time_key, 1, 2) AS BIGINT) * 3600 + CAST(substr(time_key, 4, 2) AS BIGINT) * 60 + CAST(substr(time_key, 7, 2) AS BIGINT))"
+    s = (
+        "(CAST(substr(time_key, 1, 2) AS BIGINT) * 3600"
+        " + CAST(substr(time_key, 4, 2) AS BIGINT) * 60"
+        " + CAST(substr(time_key, 7, 2) AS BIGINT))"
+    )
     b = f"({s} - {s} % {int(seconds)})"
     return f"printf('%02d:%02d:%02d', {b} // 3600, ({b} // 60) % 60, {b} % 60)"
 
