@@ -177,3 +177,22 @@ def test_streaming_command_line(spark, small_tables, scratch):
     assert cli.main(args) == 0
     events = spark.read.parquet(out)
     assert events.count() == events.select("event_id").distinct().count() > 0
+
+
+def test_streaming_aggregate_command_line(spark, small_tables, scratch):
+    from logsift.plans import records as RC
+    from logsift.streaming import cli
+    from logsift.streaming import records as RS
+    from tests.helpers import assert_same_rows
+
+    landing = os.path.join(scratch, "landing")
+    spark.read.parquet(os.path.join(small_tables, "log_records.parquet")).write.parquet(
+        os.path.join(landing, "delivery-0")
+    )
+    out = os.path.join(scratch, "updates")
+    args = ["level-distribution", "--landing", landing, "--out", out, "--checkpoint", os.path.join(scratch, "c")]
+    assert cli.main(args) == 0
+    assert_same_rows(
+        RS.level_distribution_result(spark, out).collect(),
+        RC.records_level_distribution(spark, small_tables).collect(),
+    )
