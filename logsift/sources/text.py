@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 def scan_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or every file under a folder (recursively) as ``line`` rows.
 
-    Lines end at ``\\n`` only, so a carriage return inside a line stays in it.
-    ``file_path`` names the file each line came from.
+    A line ends at ``\\n``, ``\\r\\n`` or ``\\r``, as text input does, so files
+    written on any platform give the same lines. ``file_path`` names the file
+    each line came from.
     """
     return (
         spark.read.option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
         .text(path)
         .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"))
     )

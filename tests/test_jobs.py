@@ -196,3 +196,14 @@ def test_streaming_aggregate_command_line(spark, small_tables, scratch):
         RS.level_distribution_result(spark, out).collect(),
         RC.records_level_distribution(spark, small_tables).collect(),
     )
+
+
+def test_scan_accepts_windows_line_ends(spark, scratch):
+    # Made-up lines written with CRLF line ends.
+    path = os.path.join(scratch, "crlf.log")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("10:00:00.001 [main] INFO  app.A - abc\r\n10:00:00.002 [main] WARN  app.A - xyz\r\n")
+    assert [r.line for r in scan_log_lines(spark, path).collect()] == [
+        "10:00:00.001 [main] INFO  app.A - abc",
+        "10:00:00.002 [main] WARN  app.A - xyz",
+    ]
