@@ -44,23 +44,50 @@ def filter_known_levels(df: DataFrame, column: str = "level") -> DataFrame:
     return df.where(F.col(column).isin(*KNOWN_LEVELS))
 
 
-def level_distribution(logs: DataFrame, keys: Sequence[str] = ("time_key",)) -> DataFrame:
+def _narrow(logs: DataFrame, keys: list[str], pattern: str | None, seconds: int) -> DataFrame:
+    """Apply an optional pattern (on ``line``) and bucket width (on the last key)."""
+    logs = filter_by_pattern(logs, pattern)
+    if seconds != 1:
+        logs = logs.withColumn(keys[-1], bucket_start(F.col(keys[-1]), seconds))
+    return logs
+
+
+def level_distribution(
+    logs: DataFrame,
+    keys: Sequence[str] = ("time_key",),
+    *,
+    pattern: str | None = None,
+    seconds: int = 1,
+) -> DataFrame:
     """Count rows per key and known level, four rows per key, zeros included.
 
-    Rows of other levels are dropped first, so they open no key.
+    Rows of other levels are dropped first, so they open no key. ``pattern``
+    keeps only rows whose ``line`` contains it; ``seconds`` turns the last key
+    (a time of day) into the start of its bucket.
     """
     keys = list(keys)
-    counted = filter_known_levels(logs)
+    counted = filter_known_levels(_narrow(logs, keys, pattern, seconds))
     per_key = counted.groupBy(*keys).agg(
         *[F.count_if(F.col("level") == lv).alias(lv) for lv in KNOWN_LEVELS]
     )
     return per_key.unpivot(keys, list(KNOWN_LEVELS), "level", "n")
 
 
-def error_counts(logs: DataFrame, keys: Sequence[str] = ("time_key",)) -> DataFrame:
-    """Count ERROR rows per key; any row with a level opens its key, 0 allowed."""
+def error_counts(
+    logs: DataFrame,
+    keys: Sequence[str] = ("time_key",),
+    *,
+    pattern: str | None = None,
+    seconds: int = 1,
+) -> DataFrame:
+    """Count ERROR rows per key; any row with a level opens its key, 0 allowed.
+
+    ``pattern`` and ``seconds`` work as in :func:`level_distribution`.
+    """
+    keys = list(keys)
     return (
-        logs.where(F.col("level").isNotNull())
+        _narrow(logs, keys, pattern, seconds)
+        .where(F.col("level").isNotNull())
         .groupBy(*keys)
         .agg(F.count_if(F.col("level") == "ERROR").alias("n_errors"))
     )

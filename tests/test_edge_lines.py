@@ -154,3 +154,11 @@ def test_strict_layout_parse(spark):
     bad = spark.createDataFrame([("not a log line",)], "line STRING")
     with pytest.raises(Exception, match="does not fit its layout"):
         parse_log_layout(bad, layout="full", strict=True).select("is_malformed").collect()
+
+
+def test_operator_keywords(lines):
+    logs = parse_log_tokens(lines)
+    planted = R.level_distribution(logs, pattern=PLANTED)
+    assert _nonzero(planted) == [("00", "ERROR", 1), ("06", "INFO", 1)]
+    hourly = R.error_counts(logs, seconds=3600).collect()
+    assert [(r.time_key, r.n_errors) for r in hourly] == [("10:00:00", 3)]
