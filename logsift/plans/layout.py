@@ -64,6 +64,23 @@ def level_distribution_by_interval(
     return R.level_distribution(bucketed, ["bucket_start"])
 
 
+def level_distribution_by_host_interval(
+    spark: SparkSession, tables_dir: str, seconds: int = 3600, pattern: str | None = None
+) -> DataFrame:
+    """Known-level lines per host and tumbling bucket of ``seconds``, zeros included.
+
+    Lines are parsed by layout (malformed ones skipped, repeats counted) and
+    narrowed before the host is joined from the manifest; files the manifest
+    lacks form a NULL host.
+    """
+    logs = R.filter_by_pattern(parsed_lines(spark, tables_dir), pattern).where(~F.col("is_malformed"))
+    hosts = log_files(spark, tables_dir, "file_path", "host")
+    narrow = logs.select("file_path", "time_key", "level").join(hosts, "file_path", "left")
+    return R.level_distribution(
+        narrow.withColumnRenamed("time_key", "bucket_start"), ["host", "bucket_start"], seconds=seconds
+    )
+
+
 def error_ranking_by_interval(
     spark: SparkSession, tables_dir: str, seconds: int = 3600, pattern: str | None = None
 ) -> DataFrame:
@@ -445,3 +462,10 @@ SELECT p.file_path, p.n_lines,
        p.detected,
        CASE WHEN declared IS NULL OR p.detected IS NULL THEN NULL ELSE declared = p.detected END AS agrees
 FROM decided p LEFT JOIN log_files f USING (file_path)"""
+
+LEVEL_DISTRIBUTION_BY_HOST_INTERVAL_SQL = f"""
+WITH {layout_parse_sql(ALL_LINES_SQL)},
+bucketed AS (
+  SELECT f.host, {_bucket_sql(3600)} AS bucket_start, p.level
+  FROM parsed p LEFT JOIN log_files f USING (file_path) WHERE NOT p.is_malformed)
+{unpivot_levels_sql("host, bucket_start", "bucketed")}"""
