@@ -78,7 +78,8 @@ def fit(terms: list[np.ndarray], labels: np.ndarray) -> Model:
         model.bias = 30.0 if positive else -30.0
         return model
     known = [model.known(own, np.array([len(own)]))[0] for own in terms]
-    importance = np.where(labels == 1, 0.5 / positive, 0.5 / (1 - positive))
+    # Halfway between the labels' own shares and equal ones: rare labels count, and texts without a sign stay below 0.5.
+    importance = np.where(labels == 1, 0.5 / positive, 0.5 / (1 - positive)) ** 0.5
     slopes = [np.full(len(every), 1e-6), np.full((len(every), FACTORS), 1e-6)]
     for _ in range(EPOCHS):
         order = random.permutation(len(labels))
