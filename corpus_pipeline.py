@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.llm import exact_duplicates, near_duplicates, packing, personal_data, toxicity
 from logsift.llm.bpe import vocabulary_text
+from logsift.llm.membership import rows_without
 from logsift.session import materialize
 from logsift.sources.tables import read_table
 
@@ -27,8 +28,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    dropped = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    found = near_duplicates.near_duplicates(docs)
+    dropped = materialize(found.filter("not kept").selectExpr("doc_id AS id").distinct(), "near-copies")
+    return rows_without(docs, dropped, "doc_id")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

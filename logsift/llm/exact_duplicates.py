@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.llm.membership import rows_without
 from logsift.session import materialize
 from logsift.sources.tables import read_table
 
@@ -191,8 +192,8 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     """The documents without later copies: of equal texts, one row with the smallest id stays, whole."""
     found = materialize(exact_duplicates(docs, id_column, text_column).filter("group_size > 1"), "copies")
     digest = text_digest(F.col(text_column))
-    dropped = found.filter("not kept").select(F.col(id_column).alias("_id"), F.col("digest").alias("_digest")).distinct()
-    left = docs.join(dropped, docs[id_column].eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_anti")
+    dropped = found.filter("not kept").select(F.col(id_column).alias("id"), "digest").distinct()
+    left = rows_without(docs, dropped, id_column, (digest, "digest"))
     repeated = found.filter("kept").groupBy(id_column, "digest").count().filter("count > 1")
     if repeated.isEmpty():
         return left

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm.components import connected_components
+from logsift.llm.membership import rows_with
 from logsift.llm.words import mix, shingle_sets, text_slices, word_hashes
 from logsift.session import materialize
 from logsift.sources.tables import read_table
@@ -238,7 +239,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Families of copies meet in many bands; each set of members is looked at once.
     groups = groups.groupBy("size", "hub", "members").agg(F.min("band").alias("band"))
     members = materialize(bands.join(groups.drop("members"), "band"), "band-members")
-    texts = materialize(rows.join(members.select(F.col("node").alias("id")).distinct(), "id"), "band-texts")
+    texts = materialize(rows_with(rows, members.select(F.col("node").alias("id")).distinct()), "band-texts")
 
     def side(name: str) -> DataFrame:
         return nodes.select(
