@@ -8,7 +8,7 @@ Three layouts occur; the level is left-justified and padded to 5 characters:
 
 Each layout is one anchored Java regular expression. The time part only
 accepts valid clock values, so a line with an impossible time does not fit.
-The thread is the shortest text before ``] `` that lets the rest fit, the
+The thread is the text before the first ``] ``, the
 level and logger are runs without spaces, and the message is the rest of the
 line, line breaks included.
 """
@@ -22,12 +22,14 @@ LAYOUTS = ("full", "short", "compact")
 
 _HMS = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}"
 _COMPACT_TIME = r"(?:[01]\d|2[0-3])[0-5]\d:[1-5]?\d:[1-5]?\d\.\d{3}"
+# Any text in which no bracket is followed by a space, so it ends at the first "] ".
+_THREAD = r"([^\]]*(?:\]+[^\] ][^\]]*)*\]*)"
 
 # Groups: 1 time, 2 thread, 3 level, 4 logger (full only), then the message.
 LAYOUT_REGEX = {
-    "full": r"(?s)^(" + _HMS + r") \[(.*?)\] ([^ ]+) +([^ ]+) - (.*)$",
-    "short": r"(?s)^(" + _HMS + r") \[(.*?)\] ([^ ]+) +- (.*)$",
-    "compact": r"(?s)^(" + _COMPACT_TIME + r") \[(.*?)\] ([^ ]+) +- (.*)$",
+    "full": r"(?s)^(" + _HMS + r") \[" + _THREAD + r"\] ([^ ]+) +([^ ]+) - (.*)$",
+    "short": r"(?s)^(" + _HMS + r") \[" + _THREAD + r"\] ([^ ]+) +- (.*)$",
+    "compact": r"(?s)^(" + _COMPACT_TIME + r") \[" + _THREAD + r"\] ([^ ]+) +- (.*)$",
 }
 
 # Regex group of each field per layout; the logger exists only in ``full``.

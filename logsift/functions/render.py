@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Datetime patterns of the time part, per layout. ``SSS`` truncates to
-# milliseconds; ``s`` is the unpadded second of the compact layout.
-TIME_FORMAT = {
-    "full": "HH:mm:ss.SSS",
-    "short": "HH:mm:ss.SSS",
-    "compact": "HHmm:s:s.SSS",
-}
+LAYOUTS = ("full", "short", "compact")
+
+
+def clock_time(ts: Column) -> Column:
+    """``HH:mm:ss`` of a wall-clock time, whatever the session's zone."""
+    return F.substring(ts.cast("string"), 12, 8)
+
+
+def time_text(ts: Column, layout: str) -> Column:
+    """The time part of a line, cut to milliseconds; the compact layout writes the unpadded second twice."""
+    clock = clock_time(ts)
+    millis = F.rpad(F.substring(ts.cast("string"), 21, 3), 3, "0")
+    if layout != "compact":
+        return F.concat(clock, F.lit("."), millis)
+    second = F.substring(clock, 7, 2).cast("int").cast("string")
+    return F.concat(
+        F.substring(clock, 1, 2), F.substring(clock, 4, 2), F.lit(":"), second, F.lit(":"), second, F.lit("."), millis
+    )
 
 
 def _text(c: Column) -> Column:
@@ -31,10 +42,10 @@ def render_line(
     The level is left-justified to 5 characters and never cut; the logger is
     written whole and the message is copied as it is, line breaks included.
     """
-    if layout not in TIME_FORMAT:
-        raise ValueError(f"unknown layout {layout!r}; expected one of {sorted(TIME_FORMAT)}")
+    if layout not in LAYOUTS:
+        raise ValueError(f"unknown layout {layout!r}; expected one of {sorted(LAYOUTS)}")
     parts = [
-        _text(F.date_format(ts, TIME_FORMAT[layout])),
+        _text(time_text(ts, layout)),
         F.lit(" ["),
         _text(thread),
         F.lit("] "),

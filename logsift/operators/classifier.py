@@ -1,10 +1,8 @@
 """A level classifier trained on message text with Spark ML.
 
 Log messages are mostly templates ("Request 1f2e3d completed in 12 ms") plus
-free text. Each message becomes a bag of tokens: its words with numbers
-masked, and a template token made of its first three words with numbers and
-hex ids masked. A message of a single word (an opaque payload) becomes one
-shared token, so random payloads do not flood the vocabulary. Tokens are
+free text. Each message becomes a bag of tokens: its words, in lower case and
+with numbers and hex ids masked, and every two neighbouring ones. Tokens are
 hashed into a fixed-width vector (no vocabulary to collect) and a
 multinomial Naive Bayes model is fitted in one distributed pass. Every stage,
 the feature SQL included, is saved with the model.
@@ -20,14 +18,8 @@ from pyspark.sql import DataFrame
 NUM_FEATURES = 1 << 16
 
 MESSAGE_TOKENS_SQL = """
-SELECT *,
-       CASE WHEN size(split(message, ' ')) <= 1 THEN array('<one word>')
-            ELSE concat(
-              array(concat('t:', array_join(
-                slice(split(regexp_replace(message, '[0-9a-f]{6,}|[0-9]+', '#'), ' '), 1, 3), ' '))),
-              split(lower(regexp_replace(message, '[0-9]+', '#')), ' '))
-       END AS tokens
-FROM __THIS__"""
+SELECT *, concat(words, transform(slice(words, 2, size(words)), (w, i) -> concat(words[i], ' ', w))) AS tokens
+FROM (SELECT *, split(lower(regexp_replace(message, '[0-9a-f]{6,}|[0-9]+', '#')), ' ') AS words FROM __THIS__)"""
 
 
 def level_pipeline(smoothing: float = 1.0) -> Pipeline:

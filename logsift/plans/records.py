@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.functions.render import clock_time
 from logsift.functions.layout import LAYOUTS
 from logsift.functions.render import render_line
 from logsift.functions.tokens import KNOWN_LEVELS
@@ -39,7 +40,7 @@ def _events(spark: SparkSession, tables_dir: str, pattern: str | None = None) ->
 
 
 def time_of_day(ts: str = "ts"):
-    return F.date_format(F.col(ts), "HH:mm:ss")
+    return clock_time(F.col(ts))
 
 
 def render_log_lines_table(spark: SparkSession, tables_dir: str, layout: str = "full") -> DataFrame:

@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logsift.sources.fs import delete_at_exit
+
 # Settings a job wants on any cluster: adaptive execution coalesces small
 # shuffle partitions, splits skewed ones (a single host, file or second can
 # hold a third of all lines) and turns small joins into broadcasts at run time.
@@ -55,8 +57,10 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage like ``checkpoint()`` does, but stores the rows
     columnar and compressed, which keeps per-line intermediate tables small.
-    The folder is new for every call.
+    The folder is new for every call and is deleted when the application ends,
+    since the returned rows may be read until then.
     """
     path = new_state_path(df.sparkSession, purpose)
     df.write.parquet(path)
+    delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)

@@ -26,8 +26,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def staging_path(path: str) -> str:
     """A unique sibling of ``path`` for one run's uncommitted output."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}.staging-{uuid.uuid4().hex}"
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -44,6 +44,12 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the session's process delete a folder that this run created when it ends."""
+    jpath, fs = _path_and_fs(spark, path)
+    fs.deleteOnExit(jpath)
+
+
 def refuse_existing(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")

@@ -1,11 +1,9 @@
 """Streaming jobs over log files delivered into a landing folder.
 
 Each delivered file holds rows ``file_path, line_no, line`` of one or more
-log files, as a shipper sends them; files land in the order of their
-manifest ``modified_at``, and a file may be delivered again. Copies of a line
-carry the same ``modified_at``, so de-duplication on ``(file_path, line_no)``
-keeps keys only until the ``modified_at`` watermark passes them: a copy that
-lands later than that is older than the watermark and dropped as well.
+log files, as a shipper sends them. Files may land in any order and more than
+once, so de-duplication keeps every ``(file_path, line_no)`` in the state and
+no line is ever too late. On large streams keep that state in RocksDB.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from pyspark.sql import functions as F
 from logsift.functions import layout as L
 from logsift.operators.parsing import parse_log_layout, parse_log_tokens
 from logsift.streaming.common import (
-    event_time,
     landing_stream,
     latest_values,
     run_to_end,
@@ -25,8 +22,6 @@ from logsift.streaming.common import (
 
 LINE_SCHEMA = "file_path STRING, line_no BIGINT, line STRING"
 
-REDELIVERY_WINDOW = "2 days"
-
 INGESTED_COLUMNS = (
     "file_path",
     "line_no",
@@ -45,28 +40,15 @@ def delivered_lines(
     landing_dir: str,
     manifest: DataFrame,
     files_per_batch: int | None = None,
-    window: str = REDELIVERY_WINDOW,
 ) -> DataFrame:
     """Each delivered line once, with its file's declared layout.
 
     The manifest (a static table) is joined to every micro-batch; files it
-    does not know are kept, with their delivery time standing in for
-    ``modified_at``.
+    does not know are kept.
     """
-    lines = landing_stream(spark, landing_dir, LINE_SCHEMA, files_per_batch).withColumn(
-        "_landed_at", F.col("_metadata.file_modification_time")
-    )
-    files = manifest.select(
-        "file_path",
-        L.declared_layout(F.col("layout_pattern")).alias("declared_layout"),
-        event_time("modified_at").alias("_modified_at"),
-    )
-    joined = lines.join(files, "file_path", "left").withColumn(
-        "_event_time", F.coalesce(F.col("_modified_at"), F.col("_landed_at"))
-    )
-    return joined.withWatermark("_event_time", window).dropDuplicatesWithinWatermark(
-        ["file_path", "line_no"]
-    )
+    lines = landing_stream(spark, landing_dir, LINE_SCHEMA, files_per_batch)
+    files = manifest.select("file_path", L.declared_layout(F.col("layout_pattern")).alias("declared_layout"))
+    return lines.dropDuplicates(["file_path", "line_no"]).join(files, "file_path", "left")
 
 
 def run_incremental_ingest(

@@ -1,9 +1,8 @@
-"""Streaming jobs over structured log events arriving in ``received_at`` order.
+"""Streaming jobs over structured log events, in whatever order they arrive.
 
-A re-sent event is an exact copy, ``received_at`` included, so copies arrive
-together; de-duplication keeps each ``event_id`` in state only until the
-``received_at`` watermark passes it, which bounds the state by the events of
-the last ``dedup_delay`` rather than by every event ever seen.
+A re-sent event is an exact copy and may land at any time, so de-duplication
+keeps every ``event_id`` in the state and no event is ever too late. The state
+is one number per event; on large streams keep it in RocksDB.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.functions.render import clock_time
 from logsift.functions.tokens import KNOWN_LEVELS
 from logsift.operators.parsing import render_column
 from logsift.operators.searches import Search
@@ -28,8 +28,6 @@ RECORD_SCHEMA = (
     "thread STRING, level STRING, logger STRING, message STRING"
 )
 
-DEDUP_DELAY = "1 hour"
-
 
 def record_stream(
     spark: SparkSession, landing_dir: str, files_per_batch: int | None = None
@@ -37,14 +35,9 @@ def record_stream(
     return landing_stream(spark, landing_dir, RECORD_SCHEMA, files_per_batch)
 
 
-def without_resent(events: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-sent copies of an event (same ``event_id``), with state bounded by ``delay``."""
-    return (
-        events.withColumn("_arrival", event_time("received_at"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_arrival")
-    )
+def without_resent(events: DataFrame) -> DataFrame:
+    """Drop re-sent copies of an event (same ``event_id``), however late they land."""
+    return events.dropDuplicates(["event_id"])
 
 
 def run_record_dedup(
@@ -96,7 +89,7 @@ def run_level_distribution(
     events = without_resent(record_stream(spark, landing_dir))
     counts = (
         events.where(F.col("level").isin(*KNOWN_LEVELS))
-        .groupBy(F.date_format("ts", "HH:mm:ss").alias("time_key"))
+        .groupBy(clock_time(F.col("ts")).alias("time_key"))
         .agg(*[F.count_if(F.col("level") == lv).alias(lv) for lv in KNOWN_LEVELS])
     )
     write_updates(counts, updates_dir, checkpoint)

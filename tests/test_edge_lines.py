@@ -124,7 +124,7 @@ def test_layouts_and_times(spark):
     assert compact[2].is_malformed
     full = {r.line_no: r for r in parse_log_layout(df, layout="full").collect()}
     assert full[3].is_malformed
-    assert full[4].thread == "a] b" and full[4].level == "WARN"
+    assert full[4].is_malformed  # the thread ends at the first "] "
     assert full[5].message == "" and not full[5].is_malformed
 
 

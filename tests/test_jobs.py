@@ -207,3 +207,45 @@ def test_scan_accepts_windows_line_ends(spark, scratch):
         "10:00:00.001 [main] INFO  app.A - abc",
         "10:00:00.002 [main] WARN  app.A - xyz",
     ]
+
+
+def test_late_and_unlisted_deliveries_are_kept(spark, scratch):
+    """Made-up deliveries: an unlisted file lands first, an event hours late, and both come twice."""
+    import datetime as dt
+
+    from logsift.streaming import files, records
+
+    manifest = spark.createDataFrame(
+        [("/l/b.2024-01-01.log", None, dt.datetime(2024, 1, 2))],
+        "file_path STRING, layout_pattern STRING, modified_at TIMESTAMP_NTZ",
+    )
+    for path in ("/l/a.2024-05-01.log", "/l/b.2024-01-01.log", "/l/a.2024-05-01.log"):
+        rows = [(path, n, "10:00:00.000 [main] INFO  app.A - text") for n in (1, 2, 3)]
+        spark.createDataFrame(rows, files.LINE_SCHEMA).write.mode("append").parquet(f"{scratch}/lines")
+        files.run_incremental_ingest(
+            spark, f"{scratch}/lines", manifest, f"{scratch}/table", f"{scratch}/bad", f"{scratch}/state"
+        )
+    assert spark.read.parquet(f"{scratch}/table").count() == 6
+
+    for event, hour in ((1, 12), (2, 8), (1, 12)):
+        at = dt.datetime(2024, 1, 1, hour)
+        row = (event, at, at, "h", "t", "INFO", "l", "m")
+        spark.createDataFrame([row], records.RECORD_SCHEMA).write.mode("append").parquet(f"{scratch}/events")
+        records.run_record_dedup(spark, f"{scratch}/events", f"{scratch}/out", f"{scratch}/events-state")
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
+def test_rendered_times_ignore_the_session_zone(spark):
+    """02:30 does not exist on that day in New York."""
+    import datetime as dt
+
+    from logsift.functions.render import time_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 5, 120000),)], "ts TIMESTAMP_NTZ")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = df.select(time_text(df.ts, "full").alias("full"), time_text(df.ts, "compact").alias("compact")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.full, row.compact) == ("02:30:05.120", "0230:5:5.120")
