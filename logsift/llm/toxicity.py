@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -122,8 +123,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = texts.select("label", "text").mapInArrow(_terms, "label int, terms array<bigint>").toArrow()
-    terms = [np.asarray(own, np.int64).view(np.uint64) for own in found["terms"].to_pylist()]
-    order = sorted(range(len(terms)), key=lambda i: terms[i].tobytes())
+    if not found.num_rows:
+        return fit([], np.zeros(0, np.int64))
+    lists = found["terms"].combine_chunks()
+    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+    terms = np.split(lists.flatten().to_numpy().view(np.uint64), ends[:-1])
+    order = sorted(range(len(terms)), key=lambda i: crc32(terms[i]))
     return fit([terms[i] for i in order], found["label"].to_numpy()[order])
 
 
