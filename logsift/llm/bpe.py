@@ -29,8 +29,10 @@ from logsift.sources.tables import read_table
 WORD_VOCABULARY = "word_bpe_49k.json"
 # Pieces of up to these many bytes are merged together; longer ones use a heap each.
 SHORT_SIZES = (8, 16, 32, 64)
+# So many short pieces are merged at a time, which bounds the memory of the tables of parts and ranks.
+MERGED_PIECES = 4096
 # A worker starts its memory of encoded words anew at this size.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 NO_MERGE = 1 << 40
 # Stands between the words of a slice; never part of a common word.
 _BREAK = " \x00 "
@@ -168,8 +170,9 @@ class WordEncoder:
         lengths = np.ones(len(pieces), np.int64)
         low = 0
         for high in SHORT_SIZES:
-            rows = np.flatnonzero((sizes > low) & (sizes <= high))
-            if len(rows):
+            every = np.flatnonzero((sizes > low) & (sizes <= high))
+            for first in range(0, len(every), MERGED_PIECES):
+                rows = every[first : first + MERGED_PIECES]
                 parts = self._merge_short([pieces[i] for i in rows], sizes[rows], high)
                 lengths[rows] = (parts >= 0).sum(1)
                 for i, own in zip(rows.tolist(), parts):
