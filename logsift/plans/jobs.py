@@ -1,7 +1,7 @@
 """Report jobs from a folder of text logs to report files.
 
 Run one with ``spark-submit --py-files logsift.zip logsift/plans/jobs.py <job>
-<input> <output> [pattern]`` (or ``python -m logsift.plans.jobs ...`` on one
+<input> <output> [pattern] [--seconds N] [--ascending]`` (or ``python -m logsift.plans.jobs ...`` on one
 machine), where ``<job>`` is one of ``levels``, ``errors``, ``totals``,
 ``longest`` or ``longest-csv``. Every text file under ``<input>`` is read,
 one row per line. The output folder must not exist; it appears only once the
@@ -11,6 +11,8 @@ files.
 
 from __future__ import annotations
 
+import argparse
+import inspect
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +23,14 @@ from logsift.sources.text import scan_log_lines
 
 
 def run_level_distribution_job(
-    spark: SparkSession, input_dir: str, output_dir: str, pattern: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    pattern: str | None = None,
+    seconds: int = 1,
 ) -> DataFrame:
     """Write ``time_key level<TAB>n`` lines ordered by time_key then level."""
-    report = P.level_distribution_from_lines(scan_log_lines(spark, input_dir), pattern)
+    report = P.level_distribution_from_lines(scan_log_lines(spark, input_dir), pattern, seconds)
     write_key_value_text(report, output_dir, ["time_key", "level"], "n")
     return report
 
@@ -35,9 +41,10 @@ def run_error_ranking_job(
     output_dir: str,
     pattern: str | None = None,
     ascending: bool = False,
+    seconds: int = 1,
 ) -> DataFrame:
     """Write ``time_key<TAB>n_errors`` lines in ranking order."""
-    report = P.error_ranking_from_lines(scan_log_lines(spark, input_dir), pattern, ascending)
+    report = P.error_ranking_from_lines(scan_log_lines(spark, input_dir), pattern, ascending, seconds)
     write_key_value_text(report, output_dir, ["time_key"], "n_errors")
     return report
 
@@ -77,16 +84,26 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) < 3 or args[0] not in JOBS:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if len(argv) < 3 or argv[0] not in JOBS:
         print(__doc__, file=sys.stderr)
         return 2
-    job, input_dir, output_dir, *rest = args
-    spark = SparkSession.builder.appName(f"logsift-{job}").getOrCreate()
-    if job == "totals":
-        JOBS[job](spark, input_dir, output_dir)
-    else:
-        JOBS[job](spark, input_dir, output_dir, rest[0] if rest else None)
+    parser = argparse.ArgumentParser(prog="logsift.plans.jobs", description="Write a report over text logs.")
+    parser.add_argument("job", choices=JOBS)
+    parser.add_argument("input")
+    parser.add_argument("output")
+    parser.add_argument("pattern", nargs="?", help="count only lines that contain this regex")
+    parser.add_argument("--seconds", type=int, help="bucket width of levels and errors (default 1)")
+    parser.add_argument("--ascending", action="store_true", help="fewest errors first (errors only)")
+    args = parser.parse_args(argv)
+    options = {"pattern": args.pattern, "seconds": args.seconds, "ascending": args.ascending or None}
+    options = {name: value for name, value in options.items() if value is not None}
+    if unknown := options.keys() - inspect.signature(JOBS[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
+    if options.get("seconds", 1) < 1:
+        parser.error("--seconds must be 1 or more")
+    spark = SparkSession.builder.appName(f"logsift-{args.job}").getOrCreate()
+    JOBS[args.job](spark, args.input, args.output, **options)
     return 0
 
 

@@ -22,25 +22,30 @@ def _tokens(lines: DataFrame, pattern: str | None) -> DataFrame:
     return parse_log_tokens(R.filter_by_pattern(lines.select("line"), pattern))
 
 
-def level_distribution_from_lines(lines: DataFrame, pattern: str | None = None) -> DataFrame:
+def level_distribution_from_lines(
+    lines: DataFrame, pattern: str | None = None, seconds: int = 1
+) -> DataFrame:
     """Per time_key and known level, the number of matching lines, zeros included.
 
-    Sorted by time_key then level in byte order.
+    ``seconds`` is the width of the time-of-day buckets. Sorted by time_key
+    then level in byte order.
     """
     logs = _tokens(lines, pattern).select("time_key", "level")
-    return R.sort_by_key(R.level_distribution(logs, ["time_key"]), ["time_key", "level"])
+    return R.sort_by_key(R.level_distribution(logs, ["time_key"], seconds=seconds), ["time_key", "level"])
 
 
 def error_ranking_from_lines(
-    lines: DataFrame, pattern: str | None = None, ascending: bool = False
+    lines: DataFrame, pattern: str | None = None, ascending: bool = False, seconds: int = 1
 ) -> DataFrame:
     """Every time_key with a matching line and its matching ERROR lines, highest first.
 
+    ``seconds`` is the width of the time-of-day buckets.
+
     A matching line of any level token opens its key, so a key with only
     other levels appears with 0. Ties go by time_key ascending.
     """
     logs = _tokens(lines, pattern).select("time_key", "level")
-    return R.rank_error_intervals(R.error_counts(logs, ["time_key"]), ascending=ascending)
+    return R.rank_error_intervals(R.error_counts(logs, ["time_key"], seconds=seconds), ascending=ascending)
 
 
 def level_totals_from_lines(lines: DataFrame) -> DataFrame:

@@ -249,3 +249,14 @@ def test_rendered_times_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (row.full, row.compact) == ("02:30:05.120", "0230:5:5.120")
+
+
+def test_command_line_sets_bucket_width_and_order(spark, log_folder, scratch):
+    out = os.path.join(scratch, "ranked")
+    assert jobs.main(["errors", log_folder, out, "--seconds", "2", "--ascending"]) == 0
+    assert read_lines(out) == ["10:00:00\t0", "10:00:02\t0", "10:00:04\t2"]
+    out = os.path.join(scratch, "wide")
+    jobs.main(["levels", log_folder, out, "--seconds", "60"])
+    assert read_lines(out) == ["10:00:00 DEBUG\t1", "10:00:00 ERROR\t2", "10:00:00 INFO\t1", "10:00:00 WARN\t0"]
+    with pytest.raises(SystemExit):
+        jobs.main(["totals", log_folder, out, "--ascending"])
