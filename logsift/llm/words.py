@@ -116,7 +116,7 @@ def shingle_sets(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.n
     position = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
     left = np.repeat(counts, counts) - position
     hashes = words * _WORD_STEPS[0]
-    for step in range(1, size):
+    for step in range(1, min(size, len(words))):
         follows = left > step
         hashes[: len(words) - step] += np.where(follows[: len(words) - step], words[step:] * _WORD_STEPS[step], 0)
     whole = (left >= size) | (position == 0)

@@ -83,6 +83,14 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     }
 
 
+@pytest.mark.parametrize("texts", [["one two"], ["one two three"], ["one two three", "word " * 220_000]])
+def test_short_texts_alone_in_a_slice(spark, texts):
+    """A text of more than 1 MiB is hashed alone, and so is what stands before it."""
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    found = by_id(near_duplicates.near_duplicates(table))
+    assert [found[i].n_shingles for i in range(len(texts))] == [1] * len(texts)
+
+
 def test_register_estimate_and_union():
     random_hashes = np.random.default_rng(1).integers(0, 2**63, 1500, np.uint64)
     one, two = random_hashes[:1000], random_hashes[100:1100]
