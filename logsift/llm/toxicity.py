@@ -22,9 +22,13 @@ from logsift.sources.tables import read_table
 # At most this many labelled texts are used for training, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
 # A term is used if this many training texts have it and the share of toxic ones among them lies this
-# many standard deviations from the share among all. Other terms would only let the model learn by heart.
+# many standard deviations from the share among all, or if it is telling together with another term.
+# Other terms would only let the model learn by heart.
 TERM_TEXTS = 4
 DEVIATIONS = 4.0
+# Terms and texts whose pairs are counted at a time.
+PAIR_TERMS = 512
+PAIR_TEXTS = 1000
 FACTORS = 4
 EPOCHS = 25
 BATCH = 128
@@ -65,6 +69,56 @@ def probability(raw: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
+def _surprise(hits: np.ndarray, misses: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Minus the logarithm of a bound on the chance of that many hits or more, if each has the chance ``share``."""
+    found = hits / np.maximum(hits + misses, 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(hits > 0, hits * np.log(found / share), 0) + np.where(
+            misses > 0, misses * np.log((1 - found) / (1 - share)), 0
+        )
+    return np.where(found > share, gain, 0)
+
+
+def telling_together(place: np.ndarray, text: np.ndarray, labels: np.ndarray, uses: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Whether each term has a partner with which it tells the labels apart better than either does alone.
+
+    ``place`` and ``text`` are the term and the text of every use, by text;
+    ``uses`` and ``toxic`` count them by term. The limit grows with the number
+    of possible pairs, so that less than one is expected to pass by chance.
+    """
+    positive = labels.mean()
+    limit = 2 * np.log(max(2, np.count_nonzero(uses >= TERM_TEXTS)))
+    # A pair has no more texts than either of its terms, so the others cannot reach the limit.
+    able = np.flatnonzero(np.maximum(toxic * -np.log(positive), (uses - toxic) * -np.log1p(-positive)) >= limit)
+    column = np.full(len(uses), -1)
+    column[able] = np.arange(len(able))
+    column, text = column[place], text[column[place] >= 0]
+    column = column[column >= 0]
+    shares = (toxic[able] / uses[able]).astype(np.float32)
+    edges = np.searchsorted(text, np.arange(0, len(labels) + PAIR_TEXTS, PAIR_TEXTS))
+    found = np.zeros(len(able), bool)
+    for first in range(0, len(able), PAIR_TERMS):
+        size = min(PAIR_TERMS, len(able) - first)
+        both = np.zeros((2, size, len(able) - first), np.float32)
+        for k, (begin, end) in enumerate(zip(edges[:-1], edges[1:])):
+            own = labels[k * PAIR_TEXTS : (k + 1) * PAIR_TEXTS]
+            later = column[begin:end] >= first
+            held = np.zeros((len(own), len(able) - first), np.float32)
+            held[text[begin:end][later] - k * PAIR_TEXTS, column[begin:end][later] - first] = 1
+            for label in (0, 1):
+                rows = held[own == label]
+                both[label] += rows[:, :size].T @ rows
+        both[:, np.arange(size), np.arange(size)] = 0
+        one, other = shares[first : first + size, None], shares[None, first:]
+        telling = _surprise(both[1], both[0], np.maximum(np.maximum(one, other), positive)) >= limit
+        telling |= _surprise(both[0], both[1], 1 - np.minimum(np.minimum(one, other), positive)) >= limit
+        found[first : first + size] |= telling.any(1)
+        found[first:] |= telling.any(0)
+    out = np.zeros(len(uses), bool)
+    out[able[found]] = True
+    return out
+
+
 def fit(terms: list[np.ndarray], labels: np.ndarray) -> Model:
     """Fit the model to the distinct term hashes of each text and its label, 0 or 1."""
     positive = labels.mean() if len(labels) else 0
@@ -72,6 +126,9 @@ def fit(terms: list[np.ndarray], labels: np.ndarray) -> Model:
     uses = np.bincount(place, minlength=len(every))
     toxic = np.bincount(place, np.repeat(labels, [len(own) for own in terms]), len(every))
     telling = np.abs(toxic - positive * uses) >= DEVIATIONS * np.sqrt(uses * positive * (1 - positive))
+    if 0 < positive < 1:
+        text = np.repeat(np.arange(len(terms)), [len(own) for own in terms])
+        telling |= telling_together(place, text, labels, uses, toxic)
     every = every[(uses >= TERM_TEXTS) & telling]
     random = np.random.default_rng(3)
     model = Model(every, 0.0, np.zeros(len(every)), random.normal(0, 0.01, (len(every), FACTORS)))

@@ -182,6 +182,28 @@ def test_toxicity_learns_pairs_and_keeps_clean_texts(spark):
     assert np.mean([(row.score >= 0.5) == row.label for row in found.values()]) > 0.97
 
 
+def test_toxicity_learns_rare_pairs_of_common_terms():
+    """Made-up terms: 1 and 2 stand in a tenth of the texts each, and together only in a few toxic ones."""
+    draw = random.Random(6)
+
+    def made() -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        terms, labels, pairs = [], [], []
+        for i in range(20_000):
+            pair, toxic = i % 333 == 0, i % 10 == 0 or i % 333 == 0
+            common = {1, 2} if pair else set(draw.choices([(1,), (2,), ()], [1, 1, 8])[0])
+            own = common | {draw.randrange(100, 3000) for _ in range(20)} | ({3} if toxic and not pair else set())
+            terms.append(np.array(sorted(own), np.uint64))
+            labels.append(int(toxic))
+            pairs.append(pair)
+        return terms, np.array(labels), np.array(pairs)
+
+    model = toxicity.fit(*made()[:2])
+    terms, labels, pairs = made()
+    scores = model.scores(np.concatenate(terms), np.array([len(own) for own in terms]))
+    assert np.mean(scores[pairs] >= 0.5) > 0.9
+    assert np.mean(scores[labels == 0] >= 0.5) < 0.01
+
+
 def test_neighbours_recall(spark):
     vectors = np.random.default_rng(3).normal(size=(3000, 16))
     rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)]
