@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form. They seed a search for identifiers of unknown form: the two words
 before an identifier are its pattern, and patterns and identifiers score each
-other in turn. A pattern that mostly introduces known identifiers also marks
-the others that follow it.
+other in turn. A pattern that mostly introduces identifiers also marks the other
+words that follow it, such as user names; ordinary words there speak against it.
 """
 
 from __future__ import annotations
@@ -32,10 +32,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MAY_HOLD = re.compile(r"[0-9@]").search
 _NUMBER = re.compile(r"[0-9]")
-# A word of unknown form may be an identifier if it has this many digits.
+# A word of unknown form with this many digits looks like an identifier wherever it stands.
 DIGITS = 4
 _EDGES = "\"'()[]{}<>,.;:!?*#$%&|="
-_MARKS = "array<struct<kind:string,start:int,end:int,pattern:string,value:string>>"
+_MARKS = "array<struct<kind:string,start:int,end:int>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -79,73 +79,90 @@ def _pattern(text: str, start: int) -> str:
     return _NUMBER.sub("0", " ".join(before))
 
 
-def marks(text: str | None) -> list[tuple]:
-    """Known spans and other possible identifiers, each with its pattern and its text."""
-    if not text or not _MAY_HOLD(text):
+def _followers(text: str, patterns: frozenset[str]) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, pattern)`` of every word after one of ``patterns``, without punctuation at its ends."""
+    words = _NUMBER.sub("0", text.lower()).split()
+    places = {i for i, pair in enumerate(map(" ".join, zip(words, words[1:])), 2) if pair in patterns}
+    # A bracket or quote before a word belongs to its pattern.
+    places.update(i for i, word in enumerate(words) if i == 1 or word[0] in _EDGES)
+    for i, word in enumerate(re.finditer(r"\S+", text)) if places else ():
+        own = word[0].strip(_EDGES) if i in places else ""
+        if own:
+            start = word.start() + word[0].index(own)
+            pattern = _pattern(text, start)
+            if pattern in patterns:
+                yield start, start + len(own), pattern
+
+
+def _others(text: str, spans: list[tuple[str, int, int]], patterns: frozenset[str]) -> Iterator[tuple[int, int, str]]:
+    """The followers of ``patterns`` that share no character with the known ``spans``."""
+    taken, last = 0, 0
+    for start, end, pattern in _followers(text, patterns) if patterns else ():
+        while taken < len(spans) and spans[taken][1] < end:
+            last, taken = max(last, spans[taken][2]), taken + 1
+        if last <= start:
+            yield start, end, pattern
+
+
+def marks(text: str | None, patterns: frozenset[str] = frozenset()) -> list[tuple[str, int, int]]:
+    """``(kind, start, end)`` of the known spans and of the identifiers that ``patterns`` give away."""
+    if not text:
         return []
-    spans = known_spans(text)
-    taken, last = iter([*spans, ("", len(text), len(text))]), 0
-    following = next(taken)
-    found = list(spans)
-    for number in re.finditer(r"\S*[0-9]\S*", text) if len(_NUMBER.findall(text)) >= DIGITS else ():
-        start, end = number.span()
-        while following[2] <= start and following[1] < len(text):
-            last, following = max(last, following[2]), next(taken)
-        own = number[0].strip(_EDGES)
-        if len(_NUMBER.findall(own)) >= DIGITS and last <= start and end <= following[1]:
-            start += number[0].index(own)
-            found.append((FOUND, start, start + len(own)))
-    return [(kind, start, end, _pattern(text, start), text[start:end].lower()) for kind, start, end in found]
-
-
-def _marked(texts: pa.Array) -> pa.Array:
-    kind = pa.struct(
-        [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("pattern", pa.string()), ("value", pa.string())]
-    )
-    names = [field.name for field in kind]
-    out = [pa.array([], pa.list_(kind))]
-    for first in range(0, len(texts), 200):
-        rows = [[dict(zip(names, mark)) for mark in marks(text)] for text in texts.slice(first, 200).to_pylist()]
-        out.append(pa.array(rows, pa.list_(kind)))
-    return pa.concat_arrays(out)
-
-
-def trusted_patterns(found: DataFrame) -> DataFrame:
-    """Patterns that introduce identifiers, from ``found (kind, pattern, value)``.
-
-    Known identifiers have score 1. In each round a pattern scores the mean of
-    its different identifiers, with one of score 0 added, and an unknown
-    identifier the best of its patterns. Equal pairs are merged before the
-    shuffle, so a copied text adds nothing.
+    spans = known_spans(text) if _MAY_HOLD(text) else []
+    return spans + [(FOUND, start, end) for start, end, _ in _others(text, spans, patterns)]
+
+
+def _pairs(docs: DataFrame, text_column: str, patterns: frozenset[str] | None = None) -> DataFrame:
+    """Different ``(pattern, value)`` of the known identifiers, or of the other words after ``patterns``."""
+    shared = docs.sparkSession.sparkContext.broadcast(patterns)
+
+    def of_text(text: str) -> Iterator[tuple[str, str]]:
+        spans = known_spans(text) if _MAY_HOLD(text) else []
+        if shared.value is None:
+            return ((_pattern(text, start), text[start:end].lower()) for _, start, end in spans)
+        return ((pattern, text[start:end].lower()) for start, end, pattern in _others(text, spans, shared.value))
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 200):
+                found = {pair for text in batch[0].slice(first, 200).to_pylist() if text for pair in of_text(text)}
+                columns = [pa.array([pair[i] for pair in found], pa.string()) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays(columns, ["pattern", "value"])
+
+    return docs.select(text_column).mapInArrow(of_batches, "pattern string, value string").filter("pattern != ''").distinct()
+
+
+def trusted_patterns(docs: DataFrame, text_column: str = "text") -> frozenset[str]:
+    """Patterns that introduce identifiers.
+
+    Only patterns of enough known identifiers are looked at, with every word
+    that follows them. Known identifiers have score 1. In each round a pattern
+    scores the mean of its different words, with one of score 0 added. A word
+    with many digits scores the best of its patterns; any other word the mean
+    of its other patterns, so alone it speaks against the one it follows.
     """
-    pairs = materialize(
-        found.filter("pattern != ''").groupBy("pattern", "value").agg(F.max(F.col("kind") != FOUND).alias("known")),
-        "identifier-patterns",
-    )
-    known = F.col("known").cast("double")
-    scored = pairs.withColumn("score", known)
+    known = materialize(_pairs(docs, text_column), "known-identifiers")
+    seeded = known.groupBy("pattern").count().filter(f"count >= {SEEDS}").select("pattern")
+    seeds = frozenset(seeded.toArrow()["pattern"].to_pylist())
+    if not seeds:
+        return seeds
+    pairs = known.join(seeded, "pattern").withColumn("known", F.lit(True))
+    pairs = pairs.unionByName(_pairs(docs, text_column, seeds).withColumn("known", F.lit(False)))
+    pairs = materialize(pairs.groupBy("pattern", "value").agg(F.max("known").alias("known")), "identifier-patterns")
+    coded = F.length(F.regexp_replace("value", "[^0-9]", "")) >= DIGITS
+    scored = pairs.withColumn("score", F.col("known").cast("double"))
     for _ in range(ROUNDS):
-        patterns = scored.groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("trust"), F.count_if("known").alias("seeds")
+        patterns = materialize(
+            scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust")), "trusted-patterns"
         )
-        patterns = materialize(patterns.filter(f"seeds >= {SEEDS}"), "trusted-patterns")
-        values = pairs.filter("not known").join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("trust"))
-        scored = pairs.join(values, "value", "left").select(
-            "pattern", "value", "known", F.greatest(known, F.coalesce("trust", F.lit(0.0))).alias("score")
+        rated = pairs.join(patterns, "pattern")
+        values = rated.filter("not known").groupBy("value").agg(
+            F.max("trust").alias("best"), F.sum("trust").alias("all"), F.count("*").alias("n")
         )
-    return patterns.filter(f"trust >= {TRUST}").select("pattern")
-
-
-def _found_spans(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
-    """``(id, key, marks)`` per row, and ``(id, key, more)`` for texts with identifiers that patterns give away."""
-    find = F.arrow_udf(_marked, _MARKS)
-    text = F.col(text_column)
-    rows = materialize(
-        docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("key"), find(text).alias("marks")), "marks"
-    )
-    each = rows.select("id", "key", F.inline("marks"))
-    more = each.filter(F.col("kind") == FOUND).join(trusted_patterns(each), "pattern")
-    return rows, more.groupBy("id", "key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
+        others = F.when(F.col("n") > 1, (F.col("all") - F.col("trust")) / (F.col("n") - 1)).otherwise(0.0)
+        score = F.when(F.col("known"), 1.0).when(coded, F.col("best")).otherwise(others)
+        scored = rated.join(values, "value", "left").select("pattern", "value", "known", score.alias("score"))
+    return frozenset(patterns.filter(f"trust >= {TRUST}").select("pattern").toArrow()["pattern"].to_pylist())
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -157,9 +174,21 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     Null and empty texts have none. Rows that repeat an id are searched one by
     one. An empty table gives an empty result.
     """
-    rows, more = _found_spans(docs, id_column, text_column)
-    more = more.withColumnsRenamed({"id": "_id", "key": "_key"})
-    joined = rows.join(more, rows["id"].eqNullSafe(more["_id"]) & (F.col("key") == F.col("_key")), "left")
+    shared = docs.sparkSession.sparkContext.broadcast(trusted_patterns(docs, text_column))
+
+    @F.arrow_udf(_MARKS)
+    def marked(texts: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        out = [pa.array([], kind)]
+        for first in range(0, len(texts), 200):
+            rows = [
+                [{"kind": name, "start": start, "end": end} for name, start, end in marks(text, shared.value)]
+                for text in texts.slice(first, 200).to_pylist()
+            ]
+            out.append(pa.array(rows, kind))
+        return pa.concat_arrays(out)
+
+    rows = docs.select(F.col(id_column), marked(F.col(text_column)).alias("marks"))
 
     def ordered(spans: Column) -> Column:
         kinds = F.array(*map(F.lit, (*KINDS, FOUND)))
@@ -173,39 +202,31 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
         )
 
     known = ordered(F.filter("marks", lambda x: x["kind"] != FOUND))
-    every = F.when(F.col("more").isNull(), known).otherwise(F.array_sort(F.concat(known, ordered(F.col("more")))))
-    return joined.select(F.col("id").alias(id_column), known.alias("known"), every.alias("spans"))
+    return rows.select(id_column, known.alias("known"), ordered(F.col("marks")).alias("spans"))
 
 
-def mask_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents with every span of personal data replaced by its kind, such as ``[EMAIL]``.
 
     All rows and columns stay; texts without personal data are unchanged.
     """
-    _, more = _found_spans(docs, id_column, text_column)
-    more = materialize(more.withColumnsRenamed({"id": "_id", "key": "_key", "more": "_more"}), "found-identifiers")
+    shared = docs.sparkSession.sparkContext.broadcast(trusted_patterns(docs, text_column))
 
     @F.arrow_udf("string")
-    def masked(texts: pa.Array, extra: pa.Array) -> pa.Array:
+    def masked(texts: pa.Array) -> pa.Array:
         out = [pa.array([], pa.string())]
         for first in range(0, len(texts), 200):
-            pairs = zip(texts.slice(first, 200).to_pylist(), extra.slice(first, 200).to_pylist())
-            out.append(pa.array([_mask(text, spans or []) for text, spans in pairs], pa.string()))
+            rows = [_mask(text, shared.value) for text in texts.slice(first, 200).to_pylist()]
+            out.append(pa.array(rows, pa.string()))
         return pa.concat_arrays(out)
 
-    columns = docs.columns
-    if more.isEmpty():
-        docs = docs.withColumn("_more", F.lit(None).cast(more.schema["_more"].dataType))
-    else:
-        same = docs[id_column].eqNullSafe(more["_id"]) & (F.xxhash64(docs[text_column]) == more["_key"])
-        docs = docs.join(more, same, "left")
-    return docs.withColumn(text_column, masked(F.col(text_column), F.col("_more"))).select(*columns)
+    return docs.withColumn(text_column, masked(F.col(text_column)))
 
 
-def _mask(text: str | None, more: list[dict]) -> str | None:
-    if not text or not _MAY_HOLD(text):
+def _mask(text: str | None, patterns: frozenset[str]) -> str | None:
+    spans = marks(text, patterns)
+    if not spans:
         return text
-    spans = known_spans(text) + [(span["kind"], span["start"], span["end"]) for span in more]
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: span[1:]):
         if start >= done:

@@ -264,6 +264,18 @@ def test_patterns_reveal_other_identifiers(spark):
     assert (masked[0].text, masked[20].text) == ("please call me [PHONE] soon", "please call me [IDENTIFIER] soon")
 
 
+def test_patterns_reveal_names_and_ordinary_words_speak_against_them(spark):
+    """Made-up addresses and names: 'write to' introduces people, 'look at' mostly other things."""
+    texts = [f"please write to user{i}@mail.example today" for i in range(20)]
+    texts += [f"now look at user{i}@mail.example again" for i in range(20)]
+    texts += [f"now look at {word} again" for word in WORDS]
+    texts += ["please write to jo_smith, today", "write nothing to jo_smith"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    masked = by_id(personal_data.mask_personal_data(table))
+    assert masked[len(texts) - 2].text == "please write to [IDENTIFIER], today"
+    assert masked[40].text == texts[40] and masked[len(texts) - 1].text == texts[-1]
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i % 200 if i % 3 else 7, 10 + i % 90, None) for i in range(6000)] + [(None, None, None), (5, 9000, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, size bigint, shard_id string")
