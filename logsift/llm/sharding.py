@@ -12,7 +12,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.session import materialize
+from logsift.session import materialize, new_state_path
+from logsift.sources.fs import delete_at_exit
 from logsift.sources.tables import read_table
 
 SHARD_BYTES = 64 << 20
@@ -85,7 +86,20 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.repartition("shard_id").write.partitionBy("shard_id").parquet(path)
 
 
+def read_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """The rows that :func:`write_shards` wrote to ``path`` from ``sharded``, with the same columns.
+
+    Shard ids stay text, and the id of an only shard, which has no bits, stays empty.
+    """
+    rows = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    return rows.withColumn("shard_id", F.coalesce("shard_id", F.lit(""))).select(sharded.columns)
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document, for shards of at most 64 MB of text."""
-    docs = read_table(spark, tables_dir, "documents", "doc_id", F.octet_length("text").alias("n_bytes"))
-    return assign_shards(docs, "doc_id", "n_bytes")
+    """Write the whole ``documents`` table in shards of at most 64 MB of text; returns the shard each document is in."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("n_bytes", F.octet_length("text"))
+    sharded = assign_shards(docs, "doc_id", "n_bytes")
+    path = new_state_path(spark, "document-shards")
+    write_shards(sharded, path)
+    delete_at_exit(spark, path)
+    return read_shards(sharded, path).select("doc_id", "n_bytes", "shard_id", "shard_bytes")

@@ -287,6 +287,25 @@ def test_shards_fit_their_limit(spark):
     assert all(sum(sizes) == total and (total <= 5000 or 9000 in sizes) for (_, total), sizes in shards.items())
 
 
+@pytest.mark.parametrize("limit", [20_000, 1 << 30])
+def test_written_shards_hold_the_documents(docs, scratch, limit):
+    sized = docs.selectExpr("*", "octet_length(text) AS size")
+    sharded = sharding.assign_shards(sized, "doc_id", "size", limit)
+    sharding.write_shards(sharded, f"{scratch}/shards")
+    found = sharding.read_shards(sharded, f"{scratch}/shards")
+    assert by_id(found) == by_id(sharded)
+
+
+def test_documents_are_written_in_shards(spark, small_tables, monkeypatch):
+    written = []
+    write = sharding.write_shards
+    monkeypatch.setattr(sharding, "write_shards", lambda rows, path: (written.append(path), write(rows, path)))
+    found = sharding.sharded_documents(spark, small_tables)
+    texts = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text")
+    assert found.columns == ["doc_id", "n_bytes", "shard_id", "shard_bytes"] and found.count() == texts.count()
+    assert spark.read.parquet(*written).select("doc_id", "text").exceptAll(texts).isEmpty()
+
+
 def test_empty_tables(spark, empty):
     vocabulary = bpe.vocabulary_text()
     for job in (
