@@ -10,7 +10,9 @@ that block. The result is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.session import materialize as materialize_table
@@ -59,3 +61,34 @@ def max_before(
         .withColumn(out, F.greatest(F.col("_carry"), F.col("_local")))
         .drop("_block", "_carry", "_local")
     )
+
+
+def total_before(
+    df: DataFrame, order: Sequence[str | Column], value: str | Column, out: str, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows before each one, in ``order`` within ``groups``.
+
+    With a value of 1 this is the row's position, from 0. The rows are sorted
+    across all tasks and written once as consecutive blocks, each with its
+    number; the sums of whole blocks are carried forward, so neither one group
+    nor all rows ever meet in one task. Sorting reads ``df`` twice and keeps
+    rows of equal order together: pass narrow rows that were written before,
+    and an order with few ties.
+    """
+    keys = [F.col(name) for name in groups]
+    value = F.col(value) if isinstance(value, str) else value
+    ranged = df.withColumn("_value", value).repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    blocks = materialize_table(ranged.withColumn("_block", F.spark_partition_id()), "running-total")
+    sums = blocks.groupBy(*groups, "_block").agg(F.sum("_value").alias("_sum"))
+    earlier = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(
+        F.col("_block").alias("_at"),
+        *[F.col(name).alias(f"_group{i}") for i, name in enumerate(groups)],
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carried"),
+    )
+    same = F.col("_block") == F.col("_at")
+    for i, name in enumerate(groups):
+        same &= F.col(name).eqNullSafe(F.col(f"_group{i}"))
+    within = Window.partitionBy(*groups, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = blocks.withColumn("_inside", F.coalesce(F.sum("_value").over(within), F.lit(0)))
+    return inside.join(carried, same).withColumn(out, F.col("_carried") + F.col("_inside")).select(*df.columns, out)
