@@ -9,7 +9,9 @@ words that follow it, such as user names; ordinary words there speak against it.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,9 +23,13 @@ from logsift.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "identifier"
-# A pattern is trusted from this score on, if it introduces this many different known identifiers.
+# A pattern is trusted from this score on.
 TRUST = 0.8
+# It must introduce this many different known identifiers, and one in so many of all; so there are at most SEED_SHARE patterns.
 SEEDS = 3
+SEED_SHARE = 1000
+# Known identifiers must be one in so many of the words that follow it, or it is not looked at any further.
+KNOWN_SHARE = 5
 ROUNDS = 3
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -75,8 +81,13 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _pattern(text: str, start: int) -> str:
     """The two words before a span, in lower case and with 0 for every digit."""
-    before = text[max(0, start - 60) : start].lower().split()[-2:]
-    return _NUMBER.sub("0", " ".join(before))
+    reach = 64
+    while True:
+        # The first word of a part may be cut off, so the last two must follow it.
+        before = text[max(0, start - reach) : start].split()
+        if len(before) > 2 or reach >= start:
+            return _NUMBER.sub("0", " ".join(before[-2:]).lower())
+        reach *= 4
 
 
 def _followers(text: str, patterns: frozenset[str]) -> Iterator[tuple[int, int, str]]:
@@ -123,30 +134,64 @@ def _pairs(docs: DataFrame, text_column: str, patterns: frozenset[str] | None =
         return ((pattern, text[start:end].lower()) for start, end, pattern in _others(text, spans, shared.value))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), 200):
-                found = {pair for text in batch[0].slice(first, 200).to_pylist() if text for pair in of_text(text)}
-                columns = [pa.array([pair[i] for pair in found], pa.string()) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays(columns, ["pattern", "value"])
+        for texts in _lists(batches):
+            found = {pair for text in texts if text for pair in of_text(text)}
+            columns = [pa.array([pair[i] for pair in found], pa.string()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays(columns, ["pattern", "value"])
 
     return docs.select(text_column).mapInArrow(of_batches, "pattern string, value string").filter("pattern != ''").distinct()
 
 
+def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str | None]]:
+    """The texts of all batches, 200 at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), 200):
+            yield batch[0].slice(first, 200).to_pylist()
+
+
+def _mostly_known(docs: DataFrame, text_column: str, patterns: frozenset[str]) -> frozenset[str]:
+    """Those of ``patterns`` after which known identifiers are common enough, from counts of all that follows them."""
+    shared = docs.sparkSession.sparkContext.broadcast(patterns)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: Counter[str] = Counter()
+        others: Counter[str] = Counter()
+        for texts in _lists(batches):
+            for text in filter(None, texts):
+                spans = known_spans(text) if _MAY_HOLD(text) else []
+                known.update(_pattern(text, start) for _, start, _ in spans)
+                others.update(pattern for _, _, pattern in _others(text, spans, shared.value))
+            for pattern in known.keys() - shared.value:
+                del known[pattern]
+        names = [*(known.keys() | others.keys())]
+        counts = [pa.array([counter[name] for name in names], pa.int64()) for counter in (known, others)]
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *counts], ["pattern", "known", "others"])
+
+    counted = docs.select(text_column).mapInArrow(of_batches, "pattern string, known bigint, others bigint")
+    sums = counted.groupBy("pattern").agg(F.sum("known").alias("known"), F.sum("others").alias("others"))
+    common = sums.filter(F.col("known") * KNOWN_SHARE >= F.col("known") + F.col("others"))
+    return frozenset(common.select("pattern").toArrow()["pattern"].to_pylist())
+
+
 def trusted_patterns(docs: DataFrame, text_column: str = "text") -> frozenset[str]:
-    """Patterns that introduce identifiers.
+    """Patterns that introduce identifiers, at most ``SEED_SHARE`` of them.
 
     Only patterns of enough known identifiers are looked at, with every word
-    that follows them. Known identifiers have score 1. In each round a pattern
+    that follows them. Most of these are chance: common words that sometimes
+    stand before an identifier. Counts alone show that, so their words are never
+    listed. For the rest, known identifiers have score 1. In each round a pattern
     scores the mean of its different words, with one of score 0 added. A word
     with many digits scores the best of its patterns; any other word the mean
     of its other patterns, so alone it speaks against the one it follows.
     """
     known = materialize(_pairs(docs, text_column), "known-identifiers")
-    seeded = known.groupBy("pattern").count().filter(f"count >= {SEEDS}").select("pattern")
+    least = max(SEEDS, math.ceil(known.count() / SEED_SHARE))
+    seeded = known.groupBy("pattern").count().filter(F.col("count") >= least).select("pattern")
     seeds = frozenset(seeded.toArrow()["pattern"].to_pylist())
+    seeds = seeds and _mostly_known(docs, text_column, seeds)
     if not seeds:
         return seeds
-    pairs = known.join(seeded, "pattern").withColumn("known", F.lit(True))
+    pairs = known.filter(F.col("pattern").isin(*seeds)).withColumn("known", F.lit(True))
     pairs = pairs.unionByName(_pairs(docs, text_column, seeds).withColumn("known", F.lit(False)))
     pairs = materialize(pairs.groupBy("pattern", "value").agg(F.max("known").alias("known")), "identifier-patterns")
     coded = F.length(F.regexp_replace("value", "[^0-9]", "")) >= DIGITS

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import struct
 from collections import defaultdict
 
@@ -253,6 +254,57 @@ def test_known_personal_data():
     ]
 
 
+def test_known_spans_equal_plain_expressions():
+    """Made-up texts of the characters that addresses and numbers consist of."""
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def real(kind: str, found: str) -> bool:
+        digits = [int(c) for c in found if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == "card":
+            doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+            return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    draw, kinds = random.Random(8), set()
+    for _ in range(20_000):
+        text = "".join(draw.choices(["1", "25", "0", ".", "-", " ", "+", "a", "@", "b.c", "(", "4111 1111 1111 1111", "10.2.25.", "é"], k=draw.randint(0, 25)))
+        expected = [
+            (kind, *m.span()) for kind, form in plain.items() for m in re.finditer(form, text) if real(kind, m[0])
+        ]
+        expected.sort(key=lambda span: (span[1], [*plain].index(span[0])))
+        assert personal_data.known_spans(text) == expected, text
+        kinds.update(kind for kind, *_ in expected)
+    assert kinds == {*plain}
+
+
+def test_personal_data_in_odd_rows(spark):
+    """A made-up address in repeated rows, beside null, empty and blank texts and a very long one."""
+    texts = [None, "", " \n", "mail a@b.example", "mail a@b.example", "word " * 200_000 + "a@b.example"]
+    table = spark.createDataFrame([(i // 2, text, "x") for i, text in enumerate(texts)], "doc_id bigint, text string, spans string")
+    found = [(row.doc_id, [(span.start, span.end) for span in row.known]) for row in personal_data.find_personal_data(table).collect()]
+    assert sorted(found) == [(0, []), (0, []), (1, []), (1, [(5, 16)]), (2, [(5, 16)]), (2, [(1_000_000, 1_000_011)])]
+    masked = personal_data.mask_personal_data(table)
+    assert masked.columns == table.columns
+    ends = ["", " \n", "None", "mail [EMAIL]", "mail [EMAIL]", "word [EMAIL]"]
+    assert sorted(str(row.text)[-12:] for row in masked.collect()) == ends
+
+
+def test_patterns_hold_whole_words_of_any_length(spark):
+    """Made-up numbers and a staff code behind a word of 62 characters."""
+    long = "w" * 62
+    rows = [(i, f"please call {long} +1 555 010 {1000 + i} soon", None, None, None) for i in range(20)]
+    rows += [(20, f"please call {long} X-99-4711-Q soon", None, None, None)]
+    masked = by_id(personal_data.mask_personal_data(spark.createDataFrame(rows, DOCUMENT)))
+    assert masked[20].text == f"please call {long} [IDENTIFIER] soon"
+
+
 def test_patterns_reveal_other_identifiers(spark):
     """Made-up numbers: staff codes stand where phone numbers stand."""
     rows = [(i, f"please call me +1 555 010 {1000 + i} soon", None, None, None) for i in range(20)]
@@ -287,6 +339,16 @@ def test_shards_fit_their_limit(spark):
     assert all(sum(sizes) == total and (total <= 5000 or 9000 in sizes) for (_, total), sizes in shards.items())
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["doc_id", "depth", "prefix", "cell", "address", "bytes", "shard", "id"]
+    rows = [(i, *(10 * i + j for j in range(1, 8))) for i in range(500)]
+    table = spark.createDataFrame(rows, ", ".join(f"{name} bigint" for name in names)).repartition(2)
+    found = sharding.assign_shards(table, "doc_id", "bytes", limit=50_000)
+    assert found.columns == [*names, "n_bytes", "shard_id", "shard_bytes"]
+    assert sorted(tuple(row)[:8] for row in found.collect()) == rows
+    assert found.select("shard_id").distinct().count() > 10
+
+
 @pytest.mark.parametrize("limit", [20_000, 1 << 30])
 def test_written_shards_hold_the_documents(docs, scratch, limit):
     sized = docs.selectExpr("*", "octet_length(text) AS size")
