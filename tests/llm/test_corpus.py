@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -394,3 +395,19 @@ def test_pipeline_stages_keep_columns(spark, docs, small_tables):
         columns, table = table.columns, stage(spark, table, small_tables)
         assert table.columns == columns
     assert table.count() > 0
+
+
+def test_pipeline_keeps_own_scores_and_packs_what_is_left(spark, docs, texts, scratch):
+    """Documents with a made-up score of their own, of which a few copies go."""
+    scored = docs.withColumn("score", F.col("doc_id") + 0.5)
+    scored.write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, 0, i % 2) for i in range(10)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    clean = corpus_pipeline.drop_toxic(spark, scored, scratch)
+    assert {row.doc_id: row.score for row in clean.collect()}.items() <= {i: i + 0.5 for i in texts}.items()
+    pieces = corpus_pipeline.run(spark, scratch).collect()
+    lengths = defaultdict(int)
+    for piece in pieces:
+        lengths[piece.doc_id] += piece.length
+    assert all(lengths[piece.doc_id] == piece.doc_tokens for piece in pieces)
+    assert 0 < len(lengths) < len(texts)
