@@ -29,6 +29,7 @@ DEVIATIONS = 4.0
 # Terms and texts whose pairs are counted at a time.
 PAIR_TERMS = 512
 PAIR_TEXTS = 1000
+JUDGED_TERMS = 32
 FACTORS = 4
 EPOCHS = 25
 BATCH = 128
@@ -90,7 +91,7 @@ def telling_together(place: np.ndarray, text: np.ndarray, labels: np.ndarray, us
     limit = 2 * np.log(max(2, np.count_nonzero(uses >= TERM_TEXTS)))
     # A pair has no more texts than either of its terms, so the others cannot reach the limit.
     able = np.flatnonzero(np.maximum(toxic * -np.log(positive), (uses - toxic) * -np.log1p(-positive)) >= limit)
-    column = np.full(len(uses), -1)
+    column = np.full(len(uses), -1, np.int32)
     column[able] = np.arange(len(able))
     column, text = column[place], text[column[place] >= 0]
     column = column[column >= 0]
@@ -109,11 +110,14 @@ def telling_together(place: np.ndarray, text: np.ndarray, labels: np.ndarray, us
                 rows = held[own == label]
                 both[label] += rows[:, :size].T @ rows
         both[:, np.arange(size), np.arange(size)] = 0
-        one, other = shares[first : first + size, None], shares[None, first:]
-        telling = _surprise(both[1], both[0], np.maximum(np.maximum(one, other), positive)) >= limit
-        telling |= _surprise(both[0], both[1], 1 - np.minimum(np.minimum(one, other), positive)) >= limit
-        found[first : first + size] |= telling.any(1)
-        found[first:] |= telling.any(0)
+        # The bounds need many arrays at once, so only a few terms are judged at a time.
+        for begin in range(0, size, JUDGED_TERMS):
+            some = slice(begin, min(begin + JUDGED_TERMS, size))
+            one, other = shares[first:][some, None], shares[None, first:]
+            telling = _surprise(both[1, some], both[0, some], np.maximum(np.maximum(one, other), positive)) >= limit
+            telling |= _surprise(both[0, some], both[1, some], 1 - np.minimum(np.minimum(one, other), positive)) >= limit
+            found[first:][some] |= telling.any(1)
+            found[first:] |= telling.any(0)
     out = np.zeros(len(uses), bool)
     out[able[found]] = True
     return out
@@ -122,12 +126,14 @@ def telling_together(place: np.ndarray, text: np.ndarray, labels: np.ndarray, us
 def fit(terms: list[np.ndarray], labels: np.ndarray) -> Model:
     """Fit the model to the distinct term hashes of each text and its label, 0 or 1."""
     positive = labels.mean() if len(labels) else 0
-    every, place = np.unique(np.concatenate([*terms, np.zeros(0, np.uint64)]), return_inverse=True)
+    every = np.unique(np.concatenate([*terms, np.zeros(0, np.uint64)]))
+    # Looked up text by text into small numbers: there are millions of uses.
+    place = np.concatenate([np.zeros(0, np.int32), *(np.searchsorted(every, own).astype(np.int32) for own in terms)])
     uses = np.bincount(place, minlength=len(every))
-    toxic = np.bincount(place, np.repeat(labels, [len(own) for own in terms]), len(every))
+    toxic = np.bincount(place, np.repeat(labels.astype(np.int8), [len(own) for own in terms]), len(every))
     telling = np.abs(toxic - positive * uses) >= DEVIATIONS * np.sqrt(uses * positive * (1 - positive))
     if 0 < positive < 1:
-        text = np.repeat(np.arange(len(terms)), [len(own) for own in terms])
+        text = np.repeat(np.arange(len(terms), dtype=np.int32), [len(own) for own in terms])
         telling |= telling_together(place, text, labels, uses, toxic)
     every = every[(uses >= TERM_TEXTS) & telling]
     random = np.random.default_rng(3)

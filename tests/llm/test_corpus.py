@@ -401,7 +401,7 @@ def test_pipeline_keeps_own_scores_and_packs_what_is_left(spark, docs, texts, sc
     """Documents with a made-up score of their own, of which a few copies go."""
     scored = docs.withColumn("score", F.col("doc_id") + 0.5)
     scored.write.parquet(f"{scratch}/documents.parquet")
-    labels = [(i, 0, i % 2) for i in range(10)]
+    labels = [(i, 0, int(i == 3)) for i in range(10)]
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     clean = corpus_pipeline.drop_toxic(spark, scored, scratch)
     assert {row.doc_id: row.score for row in clean.collect()}.items() <= {i: i + 0.5 for i in texts}.items()
