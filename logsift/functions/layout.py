@@ -6,11 +6,11 @@ Three layouts occur; the level is left-justified and padded to 5 characters:
 * ``short``   ``HH:mm:ss.SSS [thread] LEVEL - message``
 * ``compact`` ``HHmm:s:s.SSS [thread] LEVEL - message`` (unpadded second, twice)
 
-Each layout is one anchored Java regular expression. The time part only
-accepts valid clock values, so a line with an impossible time does not fit.
-The thread is the text before the first ``] ``, the
-level and logger are runs without spaces, and the message is the rest of the
-line, line breaks included.
+The time part only accepts valid clock values, so a line with an impossible time
+does not fit. The thread is the text before the first ``] ``, the level and
+logger are runs without spaces, and the message is the rest of the line, line
+breaks included. So time, thread and level are the same in every layout that a
+line fits, and a line can be read before its layout is known.
 """
 
 from __future__ import annotations
@@ -21,25 +21,11 @@ from pyspark.sql import functions as F
 LAYOUTS = ("full", "short", "compact")
 
 _HMS = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}"
-_COMPACT_TIME = r"(?:[01]\d|2[0-3])[0-5]\d:[1-5]?\d:[1-5]?\d\.\d{3}"
-# Any text in which no bracket is followed by a space, so it ends at the first "] ".
-_THREAD = r"([^\]]*(?:\]+[^\] ][^\]]*)*\]*)"
-
-# Groups: 1 time, 2 thread, 3 level, 4 logger (full only), then the message.
-LAYOUT_REGEX = {
-    "full": r"(?s)^(" + _HMS + r") \[" + _THREAD + r"\] ([^ ]+) +([^ ]+) - (.*)$",
-    "short": r"(?s)^(" + _HMS + r") \[" + _THREAD + r"\] ([^ ]+) +- (.*)$",
-    "compact": r"(?s)^(" + _COMPACT_TIME + r") \[" + _THREAD + r"\] ([^ ]+) +- (.*)$",
-}
-
-# Regex group of each field per layout; the logger exists only in ``full``.
-_GROUPS = {
-    "full": {"time_text": 1, "thread": 2, "level": 3, "logger": 4, "message": 5},
-    "short": {"time_text": 1, "thread": 2, "level": 3, "message": 4},
-    "compact": {"time_text": 1, "thread": 2, "level": 3, "message": 4},
-}
-
-FIELDS = ("time_text", "thread", "level", "logger", "message")
+# The compact layout writes the second twice; both copies must agree.
+_COMPACT_TIME = r"(?:[01]\d|2[0-3])[0-5]\d:([1-5]?\d):\1\.\d{3}"
+# What all layouts begin with: a time, a thread in brackets, a level and a space. The thread ends at the
+# first "] " for good (?>...), so even a thread of many brackets is read in one pass.
+LINE_HEAD = rf"(?s)^(?:{_HMS}|{_COMPACT_TIME}) \[(?>.*?\] )[^ ]+ "
 
 
 def declared_layout(layout_pattern: Column) -> Column:
@@ -52,73 +38,6 @@ def declared_layout(layout_pattern: Column) -> Column:
     )
 
 
-def layout_for_line(declared: Column, line: Column) -> Column:
-    """The declared layout, else ``full`` when the line fits it, else ``short``."""
-    guessed = F.when(line.rlike(LAYOUT_REGEX["full"]), F.lit("full")).otherwise(F.lit("short"))
-    return F.coalesce(declared, guessed)
-
-
-def fits_layout(line: Column, layout: Column) -> Column:
-    """True when ``line`` matches ``layout`` with a valid time."""
-    fits = F.lit(False)
-    for name in reversed(LAYOUTS):
-        fits = F.when(layout == name, _fits_one(line, name)).otherwise(fits)
-    return fits
-
-
-def _fits_one(line: Column, name: str) -> Column:
-    matched = line.rlike(LAYOUT_REGEX[name])
-    if name != "compact":
-        return matched
-    # The compact layout writes the second twice; both copies must agree.
-    first = F.regexp_extract(line, r"^\d{4}:(\d+):(\d+)\.", 1)
-    second = F.regexp_extract(line, r"^\d{4}:(\d+):(\d+)\.", 2)
-    return matched & (first == second)
-
-
-def layout_field(line: Column, layout: Column, field: str) -> Column:
-    """One parsed field of ``line`` under ``layout``; NULL where the layout lacks it."""
-    expr = F.lit(None).cast("string")
-    for name in reversed(LAYOUTS):
-        group = _GROUPS[name].get(field)
-        value = (
-            F.regexp_extract(line, LAYOUT_REGEX[name], group)
-            if group is not None
-            else F.lit(None).cast("string")
-        )
-        expr = F.when(layout == name, value).otherwise(expr)
-    return expr
-
-
-# Separator for the one-pass split of a fitting line into its fields. A line
-# that contains it is parsed field by field instead, so results stay exact.
-PART_SEP = "\u0001"
-
-
-def _parts_one(line: Column, name: str) -> Column:
-    n = len(_GROUPS[name])
-    template = PART_SEP.join(f"${i}" for i in range(1, n + 1))
-    return F.split(F.regexp_replace(line, LAYOUT_REGEX[name], template), PART_SEP, n)
-
-
-def layout_parts(line: Column, layout: Column) -> Column:
-    """All fields of a line that fits ``layout``, in group order, from one regex pass."""
-    expr = F.lit(None).cast("array<string>")
-    for name in reversed(LAYOUTS):
-        expr = F.when(layout == name, _parts_one(line, name)).otherwise(expr)
-    return expr
-
-
-def field_from_parts(parts: Column, layout: Column, field: str) -> Column:
-    """One field out of :func:`layout_parts`; NULL where the layout lacks it."""
-    expr = F.lit(None).cast("string")
-    for name in reversed(LAYOUTS):
-        group = _GROUPS[name].get(field)
-        value = F.get(parts, group - 1) if group is not None else F.lit(None).cast("string")
-        expr = F.when(layout == name, value).otherwise(expr)
-    return expr
-
-
 def time_key_from_text(time_text: Column, layout: Column) -> Column:
     """``HH:mm:ss`` zero-padded, from the time text of a parsed line."""
     compact_key = F.concat(

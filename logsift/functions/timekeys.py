@@ -18,6 +18,14 @@ def second_of_day(time_key: Column) -> Column:
     return F.when(time_key.rlike(_VALID_KEY), hh * 3600 + mm * 60 + ss)
 
 
+def padded_key(time_key: Column) -> Column:
+    """``HH:mm:ss`` of a key that is one already, or that reads ``HHmm:s:s`` with equal unpadded seconds; else NULL."""
+    seconds = F.lpad(F.split_part(time_key, F.lit(":"), F.lit(2)), 2, "0")
+    padded = F.concat_ws(":", F.substring(time_key, 1, 2), F.substring(time_key, 3, 2), seconds)
+    compact = time_key.rlike(r"^(?:[01]\d|2[0-3])[0-5]\d:([1-5]?\d):\1$")
+    return F.when(time_key.rlike(_VALID_KEY), time_key).when(compact, padded)
+
+
 def format_second_of_day(seconds: Column) -> Column:
     """``HH:mm:ss`` of a second of day; NULL stays NULL."""
     text = F.format_string(

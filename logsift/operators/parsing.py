@@ -40,16 +40,33 @@ def parse_log_tokens(lines: DataFrame, strict: bool = False, line_col: str = "li
     )
 
 
-def with_declared_layout(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Attach each line's declared layout from the manifest (NULL if unknown).
+def with_line_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Read each line without knowing its layout.
 
-    The manifest is reduced to ``file_path`` and a short layout name before
-    the join, so a broadcast, when the optimizer picks one, ships little.
+    Adds ``fits_full, fits_short, fits_compact`` (which layouts the line fits),
+    ``time_text, thread, level`` and ``_rest`` (what follows the level), NULL
+    where the line fits none.
     """
-    declared = manifest.select(
-        "file_path", L.declared_layout(F.col("layout_pattern")).alias("declared_layout")
+    def after(text: str, part: str, separator: int) -> Column:
+        return F.substr(text, F.length(part) + separator + 1)
+
+    staged = (
+        lines.withColumn("_line", F.when(F.col(line_col).rlike(L.LINE_HEAD), F.col(line_col)))
+        .withColumn("time_text", F.substring_index("_line", " ", 1))
+        .withColumn("_line", after("_line", "time_text", len(" [")))
+        .withColumn("thread", F.substring_index("_line", "] ", 1))
+        .withColumn("_line", after("_line", "thread", len("] ")))
+        .withColumn("level", F.substring_index("_line", " ", 1))
+        .withColumn("_rest", F.ltrim(after("_line", "level", 0)))
     )
-    return lines.join(declared, "file_path", "left")
+    compact = F.substring("time_text", 5, 1) == ":"
+    without_logger = F.startswith("_rest", F.lit("- "))
+    flags = {
+        "fits_full": ~compact & F.col("_rest").rlike("^[^ ]+ - "),
+        "fits_short": ~compact & without_logger,
+        "fits_compact": compact & without_logger,
+    }
+    return staged.drop("_line").withColumns({name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()})
 
 
 def parse_log_layout(
@@ -68,51 +85,51 @@ def parse_log_layout(
     msg_token, is_malformed``; a line that does not fit, or has an invalid
     time, is malformed with NULL fields. With ``strict`` the job fails on the
     first malformed line it reads instead.
+
+    Lines are read before the manifest is joined, so a job that uses only some
+    fields carries only these to the join, not the text of the line.
     """
-    line = F.col(line_col)
+    columns = [F.col(f"`{name}`") for name in lines.columns if name != "layout"]
+    read = with_line_fields(lines, line_col)
+    guessed = F.when(F.col("fits_full"), "full").otherwise("short")
     if layout is not None and layout in lines.columns:
         # A per-row layout already chosen by the caller.
-        staged = lines.withColumnRenamed(layout, "layout") if layout != "layout" else lines
+        columns = [F.col(f"`{name}`") for name in lines.columns if name != layout]
+        staged = read.withColumn("layout", F.col(layout))
     elif layout is not None:
         if layout not in L.LAYOUTS:
             raise ValueError(f"unknown layout {layout!r}; expected one of {L.LAYOUTS}")
-        staged = lines.withColumn("layout", F.lit(layout))
+        staged = read.withColumn("layout", F.lit(layout))
     elif manifest is not None:
-        staged = with_declared_layout(lines, manifest)
-        staged = staged.withColumn(
-            "layout", L.layout_for_line(F.col("declared_layout"), line)
-        ).drop("declared_layout")
+        declared = manifest.select("file_path", L.declared_layout(F.col("layout_pattern")).alias("_declared"))
+        staged = read.join(declared, "file_path", "left").withColumn("layout", F.coalesce("_declared", guessed))
     else:
-        staged = lines.withColumn("layout", L.layout_for_line(F.lit(None).cast("string"), line))
+        staged = read.withColumn("layout", guessed)
 
-    lay = F.col("layout")
-    malformed = ~L.fits_layout(line, lay)
+    fits = F.lit(False)
+    for name in L.LAYOUTS:
+        fits = F.when(F.col("layout") == name, F.col(f"fits_{name}")).otherwise(fits)
+    malformed = ~fits
     if strict:
         malformed = F.when(
-            malformed, F.raise_error(F.concat(F.lit("line does not fit its layout: "), line))
+            malformed, F.raise_error(F.concat(F.lit("line does not fit its layout: "), F.col(line_col)))
         ).otherwise(F.lit(False))
-    staged = staged.withColumn("is_malformed", malformed)
     ok = ~F.col("is_malformed")
-    # One regex pass splits a fitting line into all its fields; the rare line
-    # holding the split separator is read field by field.
-    staged = staged.withColumn(
-        "_parts", F.when(ok & ~line.contains(L.PART_SEP), L.layout_parts(line, lay))
-    )
-    parts = F.col("_parts")
-    fields = {
-        f: F.when(parts.isNotNull(), L.field_from_parts(parts, lay, f)).when(
-            ok, L.layout_field(line, lay, f)
-        )
-        for f in L.FIELDS
-    }
-    parsed = staged.select("*", *[c.alias(f) for f, c in fields.items()]).drop("_parts")
-    return parsed.select(
-        "*",
+    named = ok & (F.col("layout") == "full")
+    logger = F.substring_index("_rest", " ", 1)
+    message = F.when(named, F.substr("_rest", F.length(logger) + len(" - ") + 1)).when(ok, F.substr("_rest", F.lit(len("- ") + 1)))
+    return staged.withColumn("is_malformed", malformed).select(
+        *columns,
+        "layout",
+        "is_malformed",
+        *[F.when(ok, F.col(name)).alias(name) for name in ("time_text", "thread", "level")],
+        F.when(named, logger).alias("logger"),
+        message.alias("message"),
         L.date_in_path(F.col("file_path")).alias("log_date")
         if "file_path" in lines.columns
         else F.lit(None).cast("date").alias("log_date"),
-        F.when(ok, L.time_key_from_text(F.col("time_text"), lay)).alias("time_key"),
-        F.substring_index(F.col("message"), " ", 1).alias("msg_token"),
+        F.when(ok, L.time_key_from_text(F.col("time_text"), F.col("layout"))).alias("time_key"),
+        F.substring_index(message, " ", 1).alias("msg_token"),
     )
 
 

@@ -52,23 +52,30 @@ def _narrow(logs: DataFrame, keys: list[str], pattern: str | None, seconds: int)
     return logs
 
 
+def _number(condition: Column, n: str | None) -> Column:
+    """Rows that meet ``condition``; with ``n``, the sum of that column over them."""
+    return F.count_if(condition) if n is None else F.coalesce(F.sum(F.when(condition, F.col(n))), F.lit(0))
+
+
 def level_distribution(
     logs: DataFrame,
     keys: Sequence[str] = ("time_key",),
     *,
     pattern: str | None = None,
     seconds: int = 1,
+    n: str | None = None,
 ) -> DataFrame:
     """Count rows per key and known level, four rows per key, zeros included.
 
     Rows of other levels are dropped first, so they open no key. ``pattern``
     keeps only rows whose ``line`` contains it; ``seconds`` turns the last key
-    (a time of day) into the start of its bucket.
+    (a time of day) into the start of its bucket. Rows that were counted before
+    name the column of their number in ``n``.
     """
     keys = list(keys)
     counted = filter_known_levels(_narrow(logs, keys, pattern, seconds))
     per_key = counted.groupBy(*keys).agg(
-        *[F.count_if(F.col("level") == lv).alias(lv) for lv in KNOWN_LEVELS]
+        *[_number(F.col("level") == lv, n).alias(lv) for lv in KNOWN_LEVELS]
     )
     return per_key.unpivot(keys, list(KNOWN_LEVELS), "level", "n")
 
@@ -79,23 +86,27 @@ def error_counts(
     *,
     pattern: str | None = None,
     seconds: int = 1,
+    n: str | None = None,
 ) -> DataFrame:
     """Count ERROR rows per key; any row with a level opens its key, 0 allowed.
 
-    ``pattern`` and ``seconds`` work as in :func:`level_distribution`.
+    ``pattern``, ``seconds`` and ``n`` work as in :func:`level_distribution`.
     """
     keys = list(keys)
     return (
         _narrow(logs, keys, pattern, seconds)
         .where(F.col("level").isNotNull())
         .groupBy(*keys)
-        .agg(F.count_if(F.col("level") == "ERROR").alias("n_errors"))
+        .agg(_number(F.col("level") == "ERROR", n).alias("n_errors"))
     )
 
 
-def level_counts(logs: DataFrame) -> DataFrame:
-    """Count rows per level value as it is; rows without a level are skipped."""
-    return logs.where(F.col("level").isNotNull()).groupBy("level").agg(F.count("*").alias("n"))
+def level_counts(logs: DataFrame, n: str | None = None) -> DataFrame:
+    """Count rows per level value as it is; rows without a level are skipped.
+
+    ``n`` works as in :func:`level_distribution`.
+    """
+    return logs.where(F.col("level").isNotNull()).groupBy("level").agg(_number(F.lit(True), n).alias("n"))
 
 
 def max_message_length(logs: DataFrame, column: str = "msg_token") -> DataFrame:

@@ -1,8 +1,9 @@
 """Jobs over log lines parsed by their file's encoder layout.
 
-The manifest is reduced to ``file_path`` and a layout name before it meets the
-lines; the optimizer broadcasts it when its size estimate is small and falls
-back to a shuffle join, with adaptive skew splitting, when it is not.
+Lines are read first and then meet the manifest, reduced to ``file_path`` and a
+layout name, with only the fields a job uses; the optimizer broadcasts the
+manifest when its size estimate is small and falls back to a shuffle join of
+these narrow rows, with adaptive skew splitting, when it is not.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from logsift.operators import reports as R
 from logsift.operators import searches as S
 from logsift.operators.dedup import drop_copies
 from logsift.operators.ordering import max_before
-from logsift.operators.parsing import PARSED_LAYOUT_COLUMNS, parse_log_layout
+from logsift.operators.parsing import PARSED_LAYOUT_COLUMNS, parse_log_layout, with_line_fields
 from logsift.plans.reports import KNOWN_LEVELS_SQL, unpivot_levels_sql
 from logsift.sources.sinks import write_table
 from logsift.sources.tables import log_files, log_lines, search_patterns
@@ -136,10 +137,8 @@ def detect_file_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     the manifest.
     """
     lines = log_lines(spark, tables_dir, "file_path", "line_no", "line")
-    fits = lines.select(
-        "file_path",
-        "line_no",
-        *[L.fits_layout(F.col("line"), F.lit(name)).alias(name) for name in L.LAYOUTS],
+    fits = with_line_fields(lines).select(
+        "file_path", "line_no", *[F.col(f"fits_{name}").alias(name) for name in L.LAYOUTS]
     ).transform(drop_copies)
     per_file = fits.groupBy("file_path").agg(
         F.count("*").alias("n_lines"), *[F.count_if(name).alias(f"n_{name}") for name in L.LAYOUTS]
@@ -221,24 +220,24 @@ def saved_search_error_buckets(spark: SparkSession, tables_dir: str) -> DataFram
     task before the one shuffle.
     """
     searches = S.usable_searches(search_patterns(spark, tables_dir), need_width=True)
-    logs = (
-        parsed_lines(spark, tables_dir)
-        .where(~F.col("is_malformed"))
-        .select("line", second_of_day(F.col("time_key")).alias("sec"), "level")
-    )
+    lines = log_lines(spark, tables_dir, "file_path", "line")
+    manifest = log_files(spark, tables_dir, "file_path", "layout_pattern")
     parts = []
     for chunk in S.chunks(searches):
+        # Searched before the manifest is joined, so that only the indexes of the hits go on.
         hits = F.filter(
             F.array(
                 *[F.when(F.col("line").rlike(s.pattern), F.lit(i)) for i, s in enumerate(chunk)]
             ),
             lambda x: x.isNotNull(),
         )
+        parsed = parse_log_layout(lines.withColumn("hits", hits).where(F.size("hits") > 0), manifest)
+        logs = parsed.where(~F.col("is_malformed")).select("hits", second_of_day(F.col("time_key")).alias("sec"), "level")
         ids = F.element_at(F.array(*[F.lit(s.pattern_id) for s in chunk]), F.col("idx") + 1)
         widths = F.element_at(F.array(*[F.lit(s.seconds) for s in chunk]), F.col("idx") + 1)
         start = F.col("sec") - F.col("sec") % widths
         parts.append(
-            logs.select(F.explode(hits).alias("idx"), "sec", "level")
+            logs.select(F.explode("hits").alias("idx"), "sec", "level")
             .groupBy(
                 ids.cast("long").alias("pattern_id"),
                 format_second_of_day(start).alias("bucket_start"),
@@ -300,13 +299,24 @@ def message_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB SQL stating what the exact jobs above return. The layout regexes are
-# the same text; DuckDB's RE2 reads them the same way as Java here.
+# DuckDB SQL stating what the exact jobs above return. Here each layout is one
+# regular expression. Groups: 1 time, 2 thread, 3 level, 4 logger (full only),
+# then the message. The thread is any text in which no bracket is followed by a
+# space, so it ends at the first "] ".
+
+_THREAD = r"([^\]]*(?:\]+[^\] ][^\]]*)*\]*)"
+_HMS = r"((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3})"
+_COMPACT_TIME = r"((?:[01]\d|2[0-3])[0-5]\d:[1-5]?\d:[1-5]?\d\.\d{3})"
+LAYOUT_REGEX = {
+    "full": rf"(?s)^{_HMS} \[{_THREAD}\] ([^ ]+) +([^ ]+) - (.*)$",
+    "short": rf"(?s)^{_HMS} \[{_THREAD}\] ([^ ]+) +- (.*)$",
+    "compact": rf"(?s)^{_COMPACT_TIME} \[{_THREAD}\] ([^ ]+) +- (.*)$",
+}
 
 
 def layout_parse_sql(source: str) -> str:
     """CTEs ``src`` .. ``parsed``: rows of ``source`` parsed by their file's layout."""
-    rx = {name: L.LAYOUT_REGEX[name] for name in L.LAYOUTS}
+    rx = {name: LAYOUT_REGEX[name] for name in L.LAYOUTS}
 
     def field(group_full: int, group_other: int) -> str:
         return (
@@ -442,9 +452,9 @@ DETECT_FILE_LAYOUTS_SQL = f"""
 WITH d AS ({DISTINCT_LINES_SQL}),
 per_file AS (
   SELECT file_path, count(*) AS n_lines,
-         count(*) FILTER (WHERE regexp_matches(line, '{L.LAYOUT_REGEX['full']}')) AS n_full,
-         count(*) FILTER (WHERE regexp_matches(line, '{L.LAYOUT_REGEX['short']}')) AS n_short,
-         count(*) FILTER (WHERE regexp_matches(line, '{L.LAYOUT_REGEX['compact']}')
+         count(*) FILTER (WHERE regexp_matches(line, '{LAYOUT_REGEX['full']}')) AS n_full,
+         count(*) FILTER (WHERE regexp_matches(line, '{LAYOUT_REGEX['short']}')) AS n_short,
+         count(*) FILTER (WHERE regexp_matches(line, '{LAYOUT_REGEX['compact']}')
              AND regexp_extract(line, '^\\d{{4}}:(\\d+):(\\d+)\\.', 1)
                = regexp_extract(line, '^\\d{{4}}:(\\d+):(\\d+)\\.', 2)) AS n_compact
   FROM d GROUP BY file_path),

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from logsift.operators import reports as R
 from logsift.operators.parsing import parse_log_tokens
+from logsift.session import new_state_path
+from logsift.sources.fs import delete_at_exit
+from logsift.sources.sinks import write_csv
 from logsift.sources.tables import log_lines
 
 
@@ -89,8 +92,11 @@ def longest_message_report(
 def longest_message_csv_report(
     spark: SparkSession, tables_dir: str, pattern: str | None = None
 ) -> DataFrame:
-    """Fourth report, as the rows its comma-separated file holds."""
-    return longest_message_report(spark, tables_dir, pattern)
+    """Fourth report, written as a comma-separated file without header and read back from it."""
+    report = longest_message_report(spark, tables_dir, pattern)
+    path = write_csv(report, new_state_path(spark, "longest-message-csv"))
+    delete_at_exit(spark, path)
+    return spark.read.schema("level STRING, max_len BIGINT").csv(path)
 
 
 def top_error_seconds(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.operators.ordering import total_before
+from logsift.session import materialize
+
 
 def scan_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or every file under a folder (recursively) as ``line`` rows.
@@ -35,3 +38,22 @@ def scan_archive_retained(
     return archive.where(
         F.col("log_date").between(F.date_sub(as_of_date, int(days)), as_of_date)
     ).select(F.col("value").alias("line"), "log_date")
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` (from 1 in the whole report) and ``line`` of a report that was written in order.
+
+    A sorted report is many part files. Their names, the places of their blocks
+    and the order of lines in a block give every line's place, which is counted
+    without bringing the report into one task.
+    """
+    name = F.col("_metadata.file_name")
+    read = spark.read.option("lineSep", "\n").text(path)
+    lines = read.select(
+        F.col("value").alias("line"),
+        F.struct(
+            F.length(name).alias("length"), name.alias("name"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")
+        ).alias("place"),
+    )
+    placed = total_before(materialize(lines, "report-lines"), ["place"], F.lit(1), "before")
+    return placed.select((F.col("before") + 1).cast("bigint").alias("line_no"), "line")

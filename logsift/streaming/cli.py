@@ -7,7 +7,7 @@ that landed since the previous one::
         --table T --quarantine Q --checkpoint C
     python -m logsift.streaming.cli record-dedup --landing L --out O --checkpoint C
     python -m logsift.streaming.cli archive-append --landing L --out A --checkpoint C
-    python -m logsift.streaming.cli level-totals --landing L --manifest M --out U --checkpoint C
+    python -m logsift.streaming.cli level-totals --landing L --out U --checkpoint C
     python -m logsift.streaming.cli level-distribution --landing L --out U --checkpoint C
     python -m logsift.streaming.cli error-windows --landing L --out U --checkpoint C
     python -m logsift.streaming.cli pattern-matches --landing L --searches S --out U --checkpoint C
@@ -50,8 +50,6 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--landing", required=True)
         job.add_argument("--out", required=True)
         job.add_argument("--checkpoint", required=True)
-        if name == "level-totals":
-            job.add_argument("--manifest", required=True, help="Parquet table of the log files")
         if name == "pattern-matches":
             job.add_argument("--searches", required=True, help="Parquet table of saved searches")
     return parser
@@ -70,8 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "archive-append":
         records.run_archive_append(spark, args.landing, args.out, args.checkpoint)
     elif args.job == "level-totals":
-        manifest = spark.read.parquet(args.manifest)
-        files.run_level_totals(spark, args.landing, manifest, args.out, args.checkpoint)
+        files.run_level_totals(spark, args.landing, args.out, args.checkpoint)
     elif args.job == "level-distribution":
         records.run_level_distribution(spark, args.landing, args.out, args.checkpoint)
     elif args.job == "error-windows":

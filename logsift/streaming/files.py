@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions import layout as L
 from logsift.operators.parsing import parse_log_layout, parse_log_tokens
 from logsift.streaming.common import (
     landing_stream,
@@ -35,20 +34,10 @@ INGESTED_COLUMNS = (
 )
 
 
-def delivered_lines(
-    spark: SparkSession,
-    landing_dir: str,
-    manifest: DataFrame,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Each delivered line once, with its file's declared layout.
-
-    The manifest (a static table) is joined to every micro-batch; files it
-    does not know are kept.
-    """
+def delivered_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Each delivered line once."""
     lines = landing_stream(spark, landing_dir, LINE_SCHEMA, files_per_batch)
-    files = manifest.select("file_path", L.declared_layout(F.col("layout_pattern")).alias("declared_layout"))
-    return lines.dropDuplicates(["file_path", "line_no"]).join(files, "file_path", "left")
+    return lines.dropDuplicates(["file_path", "line_no"])
 
 
 def run_incremental_ingest(
@@ -67,9 +56,8 @@ def run_incremental_ingest(
     stops and restarts; the quarantine reads the table's committed files as a
     stream, so lines are parsed once.
     """
-    lines = delivered_lines(spark, landing_dir, manifest)
-    staged = lines.withColumn("layout", L.layout_for_line(F.col("declared_layout"), F.col("line")))
-    parsed = parse_log_layout(staged, layout="layout").select(*INGESTED_COLUMNS)
+    lines = delivered_lines(spark, landing_dir)
+    parsed = parse_log_layout(lines, manifest).select(*INGESTED_COLUMNS)
     run_to_end(
         parsed.writeStream.format("parquet")
         .option("path", table_dir)
@@ -100,12 +88,11 @@ def run_incremental_ingest(
 def run_level_totals(
     spark: SparkSession,
     landing_dir: str,
-    manifest: DataFrame,
     updates_dir: str,
     checkpoint: str,
 ) -> str:
     """Keep the per-level line totals of the third report up to date as files land."""
-    lines = delivered_lines(spark, landing_dir, manifest)
+    lines = delivered_lines(spark, landing_dir)
     levels = parse_log_tokens(lines.select("line")).where(F.col("level").isNotNull())
     counts = levels.groupBy("level").agg(F.count("*").alias("n"))
     write_updates(counts, updates_dir, checkpoint)

@@ -163,7 +163,7 @@ def test_sampled_shares_within_bounds(spark, data_root):
 def test_round_trip_counts_match_python(spark, tables):
     con = duckdb_over(tables)
     events = con.execute("SELECT DISTINCT event_id, ts, thread, level, logger, message FROM log_records").fetchall()
-    from logsift.functions.layout import LAYOUT_REGEX
+    from logsift.plans.layout import LAYOUT_REGEX
 
     expected = {}
     for name in ("full", "short", "compact"):

@@ -162,3 +162,30 @@ def test_operator_keywords(lines):
     assert _nonzero(planted) == [("00", "ERROR", 1), ("06", "INFO", 1)]
     hourly = R.error_counts(logs, seconds=3600).collect()
     assert [(r.time_key, r.n_errors) for r in hourly] == [("10:00:00", 3)]
+
+
+def test_threads_of_many_brackets_in_every_layout(spark):
+    thread = "]x" * 100_000
+    heads = {"full": "10:00:00.001", "short": "10:00:00.001", "compact": "1000:0:0.001"}
+    for name, time_text in heads.items():
+        logger = " app.A" if name == "full" else ""
+        lines = [(f"{time_text} [{thread}] INFO {logger} - a ] b",), (f"{time_text} [{thread}",)]
+        good, bad = parse_log_layout(spark.createDataFrame(lines, "line string"), layout=name).collect()
+        assert (good.thread, good.level, good.message, bad.is_malformed) == (thread, "INFO", "a ] b", True)
+
+
+def test_lines_stay_where_they_are_when_only_fields_are_used(spark):
+    """With broadcasts off, the join with the manifest carries fields, not whole lines."""
+    lines = spark.createDataFrame([("/a/app.2024-01-01.log", 1, "10:00:00.001 [t] INFO  - x")], "file_path string, line_no bigint, line string")
+    manifest = spark.createDataFrame([("/a/app.2024-01-01.log", "%d [%thread] %-5level - %msg%n")], "file_path string, layout_pattern string")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counted = parse_log_layout(lines, manifest).where("NOT is_malformed").groupBy("thread", "level").count()
+        plan = counted._jdf.queryExecution().optimizedPlan().toString()
+        below = plan[plan.index("Join") :]
+        assert counted.collect() == [("t", "INFO", 1)]
+        projected = next(text for text in below.splitlines() if "Project" in text)
+        assert "fits_short" in projected and "line#" not in projected.split("AS")[-1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
