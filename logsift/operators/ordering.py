@@ -24,7 +24,7 @@ def max_before(
     df: DataFrame,
     group: str,
     order: str,
-    value: str,
+    value: str | Column,
     out: str = "max_before",
     block: int = BLOCK_LINES,
     materialize: bool = True,
@@ -32,15 +32,17 @@ def max_before(
     """Add ``out``: the greatest ``value`` among rows of the same ``group`` with a smaller ``order``.
 
     Rows with a NULL ``value`` are kept but do not count. NULL when no earlier
-    row has a value. The input is read by two branches (block maxima and the
+    row has a value. A struct that begins with ``order`` carries the last earlier
+    row that has one forward, with all its fields. The input is read by two branches (block maxima and the
     windows inside blocks); with ``materialize`` it is computed once and
     written as a table to the session's shared checkpoint folder, so an
     expensive upstream parse is not run twice. Pass narrow rows.
     """
-    blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
+    value = F.col(value) if isinstance(value, str) else value
+    blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block))).withColumn("_value", value)
     if materialize:
         blocked = materialize_table(blocked, "running-max")
-    per_block = blocked.groupBy(group, "_block").agg(F.max(value).alias("_block_max"))
+    per_block = blocked.groupBy(group, "_block").agg(F.max("_value").alias("_block_max"))
     carried = per_block.select(
         group,
         "_block",
@@ -55,11 +57,11 @@ def max_before(
     within = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    local = blocked.withColumn("_local", F.max(value).over(within))
+    local = blocked.withColumn("_local", F.max("_value").over(within))
     return (
         local.join(carried, [group, "_block"], "left")
         .withColumn(out, F.greatest(F.col("_carry"), F.col("_local")))
-        .drop("_block", "_carry", "_local")
+        .drop("_block", "_value", "_carry", "_local")
     )
 
 
