@@ -2,8 +2,8 @@
 
 Each delivered file holds rows ``file_path, line_no, line`` of one or more
 log files, as a shipper sends them. Files may land in any order and more than
-once, so de-duplication keeps every ``(file_path, line_no)`` in the state and
-no line is ever too late. On large streams keep that state in RocksDB.
+once. New lines are compared with those stored for the same days, so no line is
+ever too late and the state of a stream does not grow with all lines.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.functions.layout import date_in_path
 from logsift.operators.parsing import parse_log_layout, parse_log_tokens
 from logsift.streaming.common import (
-    landing_stream,
+    landed_once,
     latest_values,
     run_to_end,
     write_updates,
@@ -34,10 +35,10 @@ INGESTED_COLUMNS = (
 )
 
 
-def delivered_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def delivered_lines(spark: SparkSession, landing_dir: str, checkpoint: str) -> DataFrame:
     """Each delivered line once."""
-    lines = landing_stream(spark, landing_dir, LINE_SCHEMA, files_per_batch)
-    return lines.dropDuplicates(["file_path", "line_no"])
+    day = date_in_path(F.col("file_path"))
+    return landed_once(spark, landing_dir, LINE_SCHEMA, ["file_path", "line_no"], day, checkpoint)
 
 
 def run_incremental_ingest(
@@ -56,7 +57,7 @@ def run_incremental_ingest(
     stops and restarts; the quarantine reads the table's committed files as a
     stream, so lines are parsed once.
     """
-    lines = delivered_lines(spark, landing_dir)
+    lines = delivered_lines(spark, landing_dir, checkpoint_dir)
     parsed = parse_log_layout(lines, manifest).select(*INGESTED_COLUMNS)
     run_to_end(
         parsed.writeStream.format("parquet")
@@ -67,9 +68,8 @@ def run_incremental_ingest(
         .trigger(availableNow=True)
         .start()
     )
-    schema = spark.read.parquet(table_dir).schema
     bad = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(parsed.schema)
         .parquet(table_dir)
         .where(F.col("is_malformed"))
         .select("file_path", "line_no", "log_date")
@@ -85,6 +85,13 @@ def run_incremental_ingest(
     return table_dir, quarantine_dir
 
 
+def ingested_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The lines that :func:`run_incremental_ingest` wrote."""
+    fields = {"line_no": "BIGINT", "log_date": "DATE", "is_malformed": "BOOLEAN"}
+    schema = ", ".join(f"{name} {fields.get(name, 'STRING')}" for name in INGESTED_COLUMNS)
+    return spark.read.schema(schema).parquet(table_dir).select(*INGESTED_COLUMNS)
+
+
 def run_level_totals(
     spark: SparkSession,
     landing_dir: str,
@@ -92,7 +99,7 @@ def run_level_totals(
     checkpoint: str,
 ) -> str:
     """Keep the per-level line totals of the third report up to date as files land."""
-    lines = delivered_lines(spark, landing_dir)
+    lines = delivered_lines(spark, landing_dir, checkpoint)
     levels = parse_log_tokens(lines.select("line")).where(F.col("level").isNotNull())
     counts = levels.groupBy("level").agg(F.count("*").alias("n"))
     write_updates(counts, updates_dir, checkpoint)

@@ -16,6 +16,7 @@ from logsift.operators.parsing import render_column
 from logsift.operators.searches import Search
 from logsift.streaming.common import (
     event_time,
+    landed_once,
     landing_stream,
     latest_values,
     run_to_end,
@@ -35,9 +36,9 @@ def record_stream(
     return landing_stream(spark, landing_dir, RECORD_SCHEMA, files_per_batch)
 
 
-def without_resent(events: DataFrame) -> DataFrame:
-    """Drop re-sent copies of an event (same ``event_id``), however late they land."""
-    return events.dropDuplicates(["event_id"])
+def distinct_records(spark: SparkSession, landing_dir: str, checkpoint: str) -> DataFrame:
+    """Landed events without re-sent copies (same ``event_id``), however late those land."""
+    return landed_once(spark, landing_dir, RECORD_SCHEMA, ["event_id"], F.to_date("ts"), checkpoint)
 
 
 def run_record_dedup(
@@ -47,7 +48,7 @@ def run_record_dedup(
 
     The file sink's log makes the append exactly-once across restarts.
     """
-    events = without_resent(record_stream(spark, landing_dir))
+    events = distinct_records(spark, landing_dir, checkpoint)
     run_to_end(
         events.writeStream.format("parquet")
         .option("path", out_dir)
@@ -67,7 +68,7 @@ def run_archive_append(
     A late event goes into the partition of its own ``ts`` date whenever it
     arrives; earlier files are never rewritten.
     """
-    events = without_resent(record_stream(spark, landing_dir))
+    events = distinct_records(spark, landing_dir, checkpoint)
     lines = events.select(render_column("full").alias("value"), F.to_date("ts").alias("log_date"))
     run_to_end(
         lines.writeStream.format("text")
@@ -86,7 +87,7 @@ def run_level_distribution(
     spark: SparkSession, landing_dir: str, updates_dir: str, checkpoint: str
 ) -> str:
     """Keep per-second counts of distinct events per known level up to date; no event is late."""
-    events = without_resent(record_stream(spark, landing_dir))
+    events = distinct_records(spark, landing_dir, checkpoint)
     counts = (
         events.where(F.col("level").isin(*KNOWN_LEVELS))
         .groupBy(clock_time(F.col("ts")).alias("time_key"))
@@ -141,7 +142,7 @@ def run_pattern_match_counts(
     Each event's full-layout line is tested against every search in the same
     pass; only the ids of the searches it matches are kept.
     """
-    events = without_resent(record_stream(spark, landing_dir))
+    events = distinct_records(spark, landing_dir, checkpoint)
     line = render_column("full")
     hits = F.filter(
         F.array(*[F.when(line.rlike(s.pattern), F.lit(s.pattern_id).cast("long")) for s in searches]),
@@ -163,6 +164,8 @@ def pattern_match_result(spark: SparkSession, updates_dir: str) -> DataFrame:
 
 def archived_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archive's lines with their partition date."""
-    return spark.read.option("lineSep", "\n").text(archive_dir).select(
-        F.col("value").alias("line"), "log_date"
-    )
+    lines = spark.read.option("lineSep", "\n").text(archive_dir)
+    if "log_date" not in lines.columns:
+        # An archive without a day yet.
+        lines = lines.withColumn("log_date", F.lit(None).cast("date"))
+    return lines.select(F.col("value").alias("line"), "log_date")
