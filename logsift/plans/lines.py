@@ -350,6 +350,38 @@ def error_burst_seconds(spark: SparkSession, tables_dir: str, sigmas: float = 3.
     )
 
 
+def error_burst_seconds_by_day(spark: SparkSession, tables_dir: str, sigmas: int = 3) -> DataFrame:
+    """Seconds whose ERROR counts stand out within their file day, found by repeated outlier trimming.
+
+    Works as :func:`error_burst_seconds`, each day on its own until a round
+    flags none of its seconds. Counts are compared with whole numbers only, so
+    one exactly at the limit is never flagged.
+    """
+    lines = log_lines(spark, tables_dir, "file_path", "line")
+    logs = parse_log_tokens(lines).select(date_in_path(F.col("file_path")).alias("log_date"), "time_key", "level")
+    left = materialize(R.error_counts(logs, ["log_date", "time_key"]), "daily-error-counts")
+    errors = F.col("n_errors").cast("decimal(38,0)")
+    above = F.col("n") * errors - F.col("total")
+    # n_errors > mean + sigmas * deviation, multiplied by the number of seconds and squared.
+    stands_out = (above > 0) & (above * above > sigmas**2 * (F.col("n") * F.col("squares") - F.col("total") * F.col("total")))
+    flagged, number = left.limit(0).withColumn("flag_round", F.lit(0).cast("long")), 0
+    while True:
+        number += 1
+        days = left.groupBy(F.col("log_date").alias("day")).agg(
+            F.count("*").cast("decimal(38,0)").alias("n"),
+            F.sum(errors).cast("decimal(38,0)").alias("total"),
+            F.sum(errors * errors).cast("decimal(38,0)").alias("squares"),
+        )
+        judged = left.join(days, F.col("log_date").eqNullSafe(F.col("day")))
+        judged = materialize(judged.select("log_date", "time_key", "n_errors", stands_out.alias("out")), "judged-seconds")
+        found = judged.where("out").drop("out")
+        if found.isEmpty():
+            return flagged
+        flagged = flagged.union(found.withColumn("flag_round", F.lit(number).cast("long")))
+        open_days = found.select(F.col("log_date").alias("day")).distinct()
+        left = judged.where("NOT out").drop("out").join(open_days, F.col("log_date").eqNullSafe(F.col("day")), "left_semi")
+
+
 def error_ranking_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-second ERROR counts of the second report over all lines, unordered."""
     logs = parse_log_tokens(log_lines(spark, tables_dir, "line")).select("time_key", "level")

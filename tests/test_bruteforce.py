@@ -40,6 +40,29 @@ def test_max_before_matches_running_max(spark):
                 best = int(v) if best is None else max(best, int(v))
 
 
+def test_daily_error_bursts_match_exact_trimming(spark, tables, scratch):
+    """Also one second in ten with one error, which lies exactly at the limit."""
+    text = "10:00:0{}.000 [t] {} a - b"
+    rows = [("/x.2024-01-01.log", i, text.format(i, "ERROR" if i == 3 else "DEBUG")) for i in range(10)]
+    limit = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
+    limit.write.parquet(f"{scratch}/log_lines.parquet")
+    assert lines.error_burst_seconds_by_day(spark, scratch).collect() == []
+    days: dict = {}
+    for row in lines.error_counts_by_day(spark, tables).collect():
+        days.setdefault(row.log_date, {})[row.time_key] = row.n_errors
+    expected = set()
+    for day, left in days.items():
+        for number in range(1, 100):
+            n, total, squares = len(left), sum(left.values()), sum(c * c for c in left.values())
+            out = {k: c for k, c in left.items() if n * c > total and (n * c - total) ** 2 > 9 * (n * squares - total**2)}
+            expected |= {(day, key, count, number) for key, count in out.items()}
+            left = {k: c for k, c in left.items() if k not in out}
+            if not out:
+                break
+    found = lines.error_burst_seconds_by_day(spark, tables).collect()
+    assert expected and len(found) == len(expected) and {tuple(row) for row in found} == expected
+
+
 def test_error_bursts_match_repeated_trimming(spark, tables):
     con = duckdb_over(tables)
     counts = con.execute(
