@@ -51,32 +51,50 @@ def _hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_files(spark, tables_dir, "file_path", "host")
 
 
-def write_log_events(spark: SparkSession, tables_dir: str, table_path: str, quarantine_path: str) -> None:
-    """Write one row per log line with its true time and whole message, and the lines that belong to none apart.
+def _lines_with_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct line with its true time and ``owner``, the number of the last log line above it.
 
-    The events are partitioned by ``event_date``. A message is followed by the
-    continuation lines below it, each after a line feed. The quarantine has
-    ``file_path, line_no, line`` of all other malformed lines.
+    ``rest`` is the text of a malformed line, ``belongs`` whether it continues its owner's message.
     """
     fields = ("thread", "level", "logger", "message")
     rest = F.when(F.col("is_malformed"), F.col("line")).alias("rest")
     lines = _timed(_parsed(spark, tables_dir, *fields, rest))
     owner = F.when(~F.col("is_malformed"), F.col("line_no"))
     lines = max_before(lines, "file_path", "line_no", owner, out="owner")
-    belongs = F.col("rest").rlike(CONTINUATION) & F.col("owner").isNotNull()
+    continues = F.col("rest").rlike(CONTINUATION) & F.col("owner").isNotNull()
+    return lines.withColumn("belongs", F.coalesce(continues, F.lit(False)))
+
+
+def _whole_events(spark: SparkSession, tables_dir: str, lines: DataFrame) -> DataFrame:
     traces = (
-        lines.where(belongs)
+        lines.where("belongs")
         .groupBy("file_path", F.col("owner").alias("line_no"))
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "rest"))).alias("trace"))
     )
     events = lines.where(~F.col("is_malformed")).join(traces, ["file_path", "line_no"], "left")
     below = F.transform("trace", lambda line: F.concat(F.lit("\n"), line["rest"]))
     message = F.concat("message", F.coalesce(F.array_join(below, ""), F.lit("")))
-    events = events.join(_hosts(spark, tables_dir), "file_path", "left").select(
-        "file_path", "line_no", "ts", "host", "thread", "level", "logger", message.alias("message"), F.to_date("ts").alias("event_date")
+    return events.join(_hosts(spark, tables_dir), "file_path", "left").select(
+        "file_path", "line_no", "ts", "host", "thread", "level", "logger", message.alias("message")
     )
+
+
+def log_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per log line with its true time, host and whole message, stack trace included."""
+    return _whole_events(spark, tables_dir, _lines_with_owner(spark, tables_dir))
+
+
+def write_log_events(spark: SparkSession, tables_dir: str, table_path: str, quarantine_path: str) -> None:
+    """Write one row per log line with its true time and whole message, and the lines that belong to none apart.
+
+    The events are partitioned by ``event_date``. A message is followed by the
+    continuation lines below it, each after a line feed. The quarantine has
+    ``file_path, line_no, line`` of all other malformed lines.
+    """
+    lines = _lines_with_owner(spark, tables_dir)
+    events = _whole_events(spark, tables_dir, lines).withColumn("event_date", F.to_date("ts"))
     write_table(events, table_path, ["event_date"])
-    unowned = lines.where(F.col("is_malformed") & ~belongs)
+    unowned = lines.where(F.col("is_malformed") & ~F.col("belongs"))
     write_table(unowned.select("file_path", "line_no", F.col("rest").alias("line")), quarantine_path)
 
 
@@ -132,19 +150,19 @@ def _errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errors.join(_hosts(spark, tables_dir), "file_path", "left").select("host", "logger", "ts")
 
 
-def _cell(seconds: int) -> Column:
-    """The number of the ``seconds``-wide stretch of time that holds ``ts``."""
-    return F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ts")) / seconds)
+def time_cell(seconds: int, at: str = "ts") -> Column:
+    """The number of the ``seconds``-wide stretch of time that holds ``at``."""
+    return F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(at)) / seconds)
 
 
-def error_incidents(spark: SparkSession, tables_dir: str, quiet: int = 600) -> DataFrame:
-    """Each host's errors in incidents that ``quiet`` seconds without an error part.
+def incidents(errors: DataFrame, quiet: int = 600) -> DataFrame:
+    """Errors (``host, logger, ts``) in incidents that ``quiet`` seconds without an error of the host part.
 
     Errors in one stretch of that width are always in one incident, so they are
     counted there first. Only these counts are put in order, and a host with
     very many errors has no more of them than its time has stretches.
     """
-    cells = _errors(spark, tables_dir).groupBy("host", "logger", _cell(quiet).alias("cell")).agg(
+    cells = errors.groupBy("host", "logger", time_cell(quiet).alias("cell")).agg(
         F.count("*").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")
     )
     host = Window.partitionBy("host").orderBy("cell")
@@ -160,6 +178,11 @@ def error_incidents(spark: SparkSession, tables_dir: str, quiet: int = 600) -> D
     )
 
 
+def error_incidents(spark: SparkSession, tables_dir: str, quiet: int = 600) -> DataFrame:
+    """The incidents of every host, from all its ERROR events."""
+    return incidents(_errors(spark, tables_dir), quiet)
+
+
 def error_cascades(spark: SparkSession, tables_dir: str, within: int = 10) -> DataFrame:
     """How often a logger's errors are followed by another's on the same host, at most ``within`` seconds later.
 
@@ -167,7 +190,7 @@ def error_cascades(spark: SparkSession, tables_dir: str, within: int = 10) -> Da
     own stretch or in the next one. Another logger's last error in the first and first
     error in the second tell whether it follows, so no errors are paired up.
     """
-    errors = _errors(spark, tables_dir).where("logger IS NOT NULL AND host IS NOT NULL").withColumn("cell", _cell(within))
+    errors = _errors(spark, tables_dir).where("logger IS NOT NULL AND host IS NOT NULL").withColumn("cell", time_cell(within))
     counted = errors.groupBy("host", "cell", "logger", "ts").agg(F.count("*").alias("n"))
     ends = counted.groupBy("host", "cell", F.col("logger").alias("next_logger")).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     none = F.lit(None).cast("timestamp_ntz")
@@ -185,14 +208,18 @@ def error_cascades(spark: SparkSession, tables_dir: str, within: int = 10) -> Da
     )
 
 
+def template_of(message: str) -> Column:
+    """The message with ``#`` for every run of ASCII letters and digits that holds a digit."""
+    return F.regexp_replace(message, r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", "#")
+
+
 def message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that differ only in numbers and ids, as one template with ``#`` for each of those.
 
     Hosts are counted in two steps, so a template of most messages is spread over tasks.
     """
-    template = F.regexp_replace("message", r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", "#")
     records = log_records(spark, tables_dir, "event_id", "ts", "host", "level", "message").where("message IS NOT NULL")
-    events = records.select("event_id", "ts", "host", F.col("level").eqNullSafe("ERROR").alias("error"), template.alias("template"))
+    events = records.select("event_id", "ts", "host", F.col("level").eqNullSafe("ERROR").alias("error"), template_of("message").alias("template"))
     hosts = events.transform(drop_copies).groupBy("template", "host").agg(
         F.count("*").alias("n"), F.count_if("error").alias("errors"), F.min("ts").alias("first"), F.max("ts").alias("last")
     )
@@ -215,7 +242,7 @@ def thread_error_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what the jobs above return.
 
-_EVENTS_SQL = f"""
+EVENTS_SQL = f"""
 WITH {layout_parse_sql(DISTINCT_LINES_SQL)},
 timed AS (
   SELECT *, CAST(substr(time_key, 1, 2) AS BIGINT) * 3600 + CAST(substr(time_key, 4, 2) AS BIGINT) * 60
@@ -237,15 +264,15 @@ traces AS (
   SELECT file_path, owner, count(*) AS n, string_agg(chr(10) || line, '' ORDER BY line_no) AS trace
   FROM placed WHERE continues AND owner IS NOT NULL GROUP BY ALL)"""
 
-LOG_EVENT_TABLE_SQL = f"""{_EVENTS_SQL}
+LOG_EVENT_TABLE_SQL = f"""{EVENTS_SQL}
 SELECT e.file_path, line_no, ts, host, thread, level, logger, message || coalesce(trace, '') AS message
 FROM events e LEFT JOIN traces t ON t.file_path = e.file_path AND t.owner = e.line_no"""
 
-STACK_TRACE_GROUPS_SQL = f"""{_EVENTS_SQL}
+STACK_TRACE_GROUPS_SQL = f"""{EVENTS_SQL}
 SELECT logger, log_date, count(*) AS n_exceptions, CAST(sum(n) AS BIGINT) AS n_trace_lines
 FROM events e JOIN traces t ON t.file_path = e.file_path AND t.owner = e.line_no GROUP BY logger, log_date"""
 
-FILE_GAP_REPORT_SQL = f"""{_EVENTS_SQL},
+FILE_GAP_REPORT_SQL = f"""{EVENTS_SQL},
 gaps AS (
   SELECT file_path, line_no, ts,
          max(ts) OVER (PARTITION BY file_path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS start
@@ -259,7 +286,7 @@ SELECT file_path, CASE WHEN start IS NOT NULL THEN ms END AS gap_ms, start AS ga
        CASE WHEN start IS NOT NULL THEN line_no END AS end_line_no
 FROM ranked WHERE place = 1"""
 
-ERROR_INCIDENTS_SQL = f"""{_EVENTS_SQL},
+ERROR_INCIDENTS_SQL = f"""{EVENTS_SQL},
 errors AS (
   SELECT host, ts, logger, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS before FROM events WHERE level = 'ERROR'),
 numbered AS (
@@ -275,7 +302,7 @@ SELECT i.host, started_at, ended_at, n_errors, l.logger AS top_logger
 FROM incidents i LEFT JOIN loggers l
   ON l.host IS NOT DISTINCT FROM i.host AND l.incident = i.incident AND l.place = 1"""
 
-ERROR_CASCADES_SQL = f"""{_EVENTS_SQL},
+ERROR_CASCADES_SQL = f"""{EVENTS_SQL},
 errors AS (SELECT * FROM events WHERE level = 'ERROR' AND logger IS NOT NULL AND host IS NOT NULL),
 followed AS (
   SELECT DISTINCT a.file_path, a.line_no, a.logger, b.logger AS next_logger
@@ -292,6 +319,6 @@ SELECT regexp_replace(message, '[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g') AS tem
        min(ts) AS first_seen, max(ts) AS last_seen
 FROM events GROUP BY template"""
 
-THREAD_ERROR_RANKING_SQL = f"""{_EVENTS_SQL},
+THREAD_ERROR_RANKING_SQL = f"""{EVENTS_SQL},
 counts AS (SELECT log_date, thread, count(*) FILTER (WHERE level = 'ERROR') AS n_errors FROM events GROUP BY ALL)
 SELECT *, row_number() OVER (PARTITION BY log_date ORDER BY n_errors DESC, thread) AS rank_no FROM counts"""

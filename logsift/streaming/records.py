@@ -1,8 +1,7 @@
 """Streaming jobs over structured log events, in whatever order they arrive.
 
-A re-sent event is an exact copy and may land at any time, so de-duplication
-keeps every ``event_id`` in the state and no event is ever too late. The state
-is one number per event; on large streams keep it in RocksDB.
+A re-sent event is an exact copy and may land at any time, so new events are
+compared with those stored for their day and no event is ever too late.
 """
 
 from __future__ import annotations
