@@ -1,15 +1,16 @@
 """Token counts of whole texts from a two-tier lookup inside each task.
 
-The first tier is a hash table of the words that are frequent in the language:
-the vocabulary's own entries for whole words, since vocabularies are built from
-the most frequent ones. It is made once, has a fixed size and is broadcast. The
-second is the worker's memory of the words it had to encode. So no word of the
-corpus is ever shuffled.
+The first tier is a hash table of frequent words: those of a sample of the texts
+and the vocabulary's own entries for whole words. It is made once, has a bounded
+size and is broadcast. The second is the worker's memory of the words it had to
+encode. So the words of the corpus are never shuffled, and the sample decides
+only how fast a word is counted, not its count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,11 @@ from logsift.llm.words import text_slices, word_starts
 from logsift.sources.tables import read_table
 
 TOKEN_LIMIT = 2048
+# Share of the texts in which frequent words are counted, and how many of them the table takes.
+SAMPLED = 0.01
+FREQUENT_WORDS = 50_000
+# Longer words are left to the second tier, in bytes.
+LONGEST = 64
 
 
 class FrequentLengths:
@@ -49,10 +55,34 @@ class FrequentLengths:
         return found
 
 
-def frequent_lengths(vocabulary: str) -> FrequentLengths:
-    """The first tier: every word that is an entry of the vocabulary, with punctuation or without."""
+def _frequent_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most frequent words of a task's texts, with their counts."""
+    known, uses = {}, Counter()
+    for batch in batches:
+        for _, data, offsets in text_slices(batch.column(0)):
+            starts, _ = word_starts(data, offsets)
+            hashes, first, counts = np.unique(word_keys(data, offsets, starts), return_index=True, return_counts=True)
+            new = np.array([key not in known for key in hashes.tolist()], bool)
+            known.update(zip(hashes[new].tolist(), words_at(data, offsets, starts, first[new])))
+            uses.update(dict(zip(hashes.tolist(), counts.tolist())))
+            if len(known) > 4 * FREQUENT_WORDS:
+                uses = Counter(dict(uses.most_common(FREQUENT_WORDS)))
+                known = {key: known[key] for key in uses}
+    found = [(known[key], n) for key, n in uses.most_common(FREQUENT_WORDS) if 0 < len(known[key].encode()) <= LONGEST]
+    yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["word", "n"])
+
+
+def frequent_words(docs: DataFrame, text_column: str = "text") -> list[str]:
+    """At most ``FREQUENT_WORDS`` words, the most frequent ones of a sample of the texts."""
+    sample = docs.select(text_column).sample(SAMPLED, seed=1)
+    counts = sample.mapInArrow(_frequent_in_task, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
+
+
+def frequent_lengths(vocabulary: str, words: Iterable[str] = ()) -> FrequentLengths:
+    """The first tier: the given words and every word that is an entry of the vocabulary."""
     encoder = WordEncoder(vocabulary)
-    words = encoder.whole_words()
+    words = [*encoder.whole_words(), *words]
     data = np.frombuffer(" ".join(words).encode(), np.uint8)
     offsets = np.array([0, len(data)])
     starts, _ = word_starts(data, offsets)
@@ -69,7 +99,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, text_column: str = "text") ->
     one token. Rows are independent; a column named ``n_tokens`` is replaced.
     """
     context = docs.sparkSession.sparkContext
-    frequent, shared = context.broadcast(frequent_lengths(vocabulary)), context.broadcast(vocabulary)
+    frequent = context.broadcast(frequent_lengths(vocabulary, frequent_words(docs, text_column)))
+    shared = context.broadcast(vocabulary)
 
     @F.arrow_udf("bigint")
     def counts_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -7,7 +7,7 @@ import os
 import random
 import re
 import struct
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -154,6 +154,17 @@ def test_tokens_equal_the_library(docs, texts, library):
         assert decoded[i].text == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_of_the_texts_are_looked_up_before_they_are_encoded(spark, texts, library, monkeypatch):
+    """Repeated ids, odd texts and a sample of all texts: counts stay those of the library."""
+    monkeypatch.setattr(token_counts, "SAMPLED", 1.0)
+    rows = [(i % 7, text) for i, text in texts.items()] * 2
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    words = token_counts.frequent_words(docs)
+    assert {*WORDS, "word"} <= {word.lower() for word in words} and "x" * 3000 not in words
+    found = Counter((row.doc_id, row.n_tokens) for row in token_counts.count_tokens(docs, bpe.vocabulary_text()).collect())
+    assert found == Counter((i, len(library.encode(text or "", add_special_tokens=False).ids)) for i, text in rows)
+
+
 def test_packing_places_every_token_once(docs, texts):
     vocabulary = bpe.vocabulary_text()
     ids = {i: bytes(row.ids) + struct.pack("<I", packing.END_ID) for i, row in by_id(bpe.encode(docs, vocabulary)).items()}
