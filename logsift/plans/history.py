@@ -113,16 +113,16 @@ def request_latency_by_hour(
     )
 
 
-def unusual_host_hours(spark: SparkSession, tables_dir: str, least_score: float = 5.0) -> DataFrame:
+def unusual_host_hours(spark: SparkSession, tables_dir: str, least_score: float = 4.0, least_share: float = 0.02) -> DataFrame:
     """Hours in which a host's mix of messages is unlike its usual one, the strangest first.
 
     A host's usual mix is the mean of its hourly shares of each level and message
-    template, so a single flood of messages hardly changes it. Kinds expected less than
-    once an hour are taken together. ``score`` says by how many standard deviations
+    template, so a single flood of messages hardly changes it. Kinds below
+    ``least_share`` are taken together. ``score`` says by how many standard deviations
     the chi-squared distance of the hour exceeds what chance gives for its number of
     events; hours from ``least_score`` on are returned. ``level`` and ``template`` name
-    the kind that adds most to the distance (NULL for the rare ones together), with
-    its number and the number expected.
+    the kind that adds most to the distance, with its number and the number expected;
+    where that is the rare kinds together, the most frequent of them is named.
     """
     hour = F.date_trunc("HOUR", "ts").cast("timestamp_ntz").alias("hour_start")
     kind = F.struct("level", template_of("message").alias("template")).alias("kind")
@@ -130,14 +130,15 @@ def unusual_host_hours(spark: SparkSession, tables_dir: str, least_score: float
     counts = log_events(spark, tables_dir).select(host, hour, kind).groupBy("host", "hour_start", "kind").agg(F.count("*").alias("n"))
     counts = materialize(counts, "host-hours")
     hours = counts.groupBy("host", "hour_start").agg(F.sum("n").alias("n_events"))
-    hosts = hours.groupBy("host").agg(F.count("*").alias("n_hours"), F.avg("n_events").alias("events_an_hour"))
+    hosts = hours.groupBy("host").agg(F.count("*").alias("n_hours"))
     shares = counts.join(hours, ["host", "hour_start"]).groupBy("host", "kind").agg(F.sum(F.col("n") / F.col("n_events")).alias("shares"))
     usual = shares.join(hosts, "host").withColumn("share", F.col("shares") / F.col("n_hours"))
-    common = usual.where("share * events_an_hour >= 1").select("host", "kind", "share")
+    is_common = F.col("share") >= least_share
+    common = usual.where(is_common).select("host", "kind", "share")
     pooled = usual.groupBy("host").agg(
-        F.sum(F.when(F.expr("share * events_an_hour < 1"), F.col("share"))).alias("rare_share"),
-        F.sum(F.when(F.expr("share * events_an_hour >= 1"), 1 / F.col("share"))).alias("inverse"),
-        F.count_if(F.expr("share * events_an_hour >= 1")).alias("kinds"),
+        F.sum(F.when(~is_common, F.col("share"))).alias("rare_share"),
+        F.sum(F.when(is_common, 1 / F.col("share"))).alias("inverse"),
+        F.count_if(is_common).alias("kinds"),
     )
     pooled = pooled.select(
         "host",
@@ -147,9 +148,8 @@ def unusual_host_hours(spark: SparkSession, tables_dir: str, least_score: float
     )
     seen = (
         counts.join(common, ["host", "kind"], "left")
-        .withColumn("kind", F.when(F.col("share").isNotNull(), F.col("kind")))
-        .groupBy("host", "hour_start", "kind", "share")
-        .agg(F.sum("n").alias("n"))
+        .groupBy("host", "hour_start", "share", F.when(F.col("share").isNotNull(), F.col("kind")).alias("common"))
+        .agg(F.sum("n").alias("n"), F.max_by("kind", F.struct("n", "kind")).alias("kind"))
         .join(hours, ["host", "hour_start"])
         .join(pooled, "host")
         .withColumn("expected", F.coalesce("share", "rare_share") * F.col("n_events"))
