@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from logsift.llm.bpe import WordEncoder, group_sums, vocabulary_text, word_keys, words_at, worker_encoder
 from logsift.llm.words import text_slices, word_starts
+from logsift.session import materialize
 from logsift.sources.tables import read_table
 
 TOKEN_LIMIT = 2048
-# Share of the texts in which frequent words are counted, and how many of them the table takes.
+# Share of the texts in which frequent words are counted, and how many of them the table takes at most.
 SAMPLED = 0.01
 FREQUENT_WORDS = 50_000
 # Longer words are left to the second tier, in bytes.
@@ -73,10 +74,12 @@ def _frequent_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def frequent_words(docs: DataFrame, text_column: str = "text") -> list[str]:
-    """At most ``FREQUENT_WORDS`` words, the most frequent ones of a sample of the texts."""
+    """Words that make up one in ``FREQUENT_WORDS`` of a sample of the texts or more, so at most that many."""
     sample = docs.select(text_column).sample(SAMPLED, seed=1)
     counts = sample.mapInArrow(_frequent_in_task, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
+    counts = materialize(counts, "sampled-words")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [row.word for row in counts.where(F.col("n") * FREQUENT_WORDS >= total).select("word").collect()]
 
 
 def frequent_lengths(vocabulary: str, words: Iterable[str] = ()) -> FrequentLengths:
